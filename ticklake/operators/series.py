@@ -87,7 +87,7 @@ def number_rows(df: DataFrame, keys, order: str, bucket: Column,
         df = (df.withColumn("_prev_order", F.lag(order).over(w))
                 .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
                 .drop("_prev_order"))
-    df = df.withColumn("_local", F.row_number().over(w) - 1)
+    df = materialize(df.withColumn("_local", F.row_number().over(w) - 1))
     counts = df.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
     wc = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_offset"))
@@ -96,6 +96,19 @@ def number_rows(df: DataFrame, keys, order: str, bucket: Column,
                .drop(b, "_local", "_offset"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Carry steps join a summary derived from a frame back into that same frame;
+    without a cut the logical plan doubles with every step.  A reliable
+    checkpoint keeps plans linear, keeps the frame's partitioning, and gives
+    lost executors a restart point that does not recompute earlier steps.
+    """
+    from ticklake.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 @dataclass(frozen=True)
 class Carry:
     """One running quantity computed by ``SeriesFrame.carry``.
@@ -232,7 +245,7 @@ class SeriesFrame:
                 aggs += [F.max(F.when(home & (F.col(ROW) == next_start - 1), F.col(loc))).alias(hd)]
             else:
                 raise ValueError(f"unknown carry kind {s.kind}")
-        df = df.withColumns(locals_) if locals_ else df
+        df = materialize(df.withColumns(locals_) if locals_ else df)
         table = df.groupBy(*keys, CHUNK).agg(*aggs)
         wk = Window.partitionBy(*keys).orderBy(CHUNK)
         older = wk.rowsBetween(Window.unboundedPreceding, -2)

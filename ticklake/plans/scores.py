@@ -396,3 +396,141 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("symbol", *[F.col(c).cast("long").alias(c) for c in ["n_train", "n_val", "n_test"]],
                       "train_max", "val_min", "val_max", "test_min", g1.alias("gap_train_val"),
                       g2.alias("gap_val_test"), ordered.alias("ordered"), gaps.alias("gaps_ok"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# queries above return; used by the test suite as an independent check.
+
+SCORED_SQL_CTE = """
+WITH s AS (
+  SELECT DISTINCT symbol, bar_date, p_forest, p_boosted, coalesce(p_sequence, 0.5) AS p_sequence,
+         direction, close FROM model_scores),
+n AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date) - 1 AS sample_idx,
+             count(*) OVER (PARTITION BY symbol) AS n FROM s),
+a AS (SELECT *, CAST(trunc(0.7::DOUBLE * (n - 28)) AS BIGINT) AS a_,
+             CAST(trunc(0.15::DOUBLE * (n - 28)) AS BIGINT) AS ab FROM n),
+sp AS (SELECT *, CASE WHEN sample_idx < a_ THEN 'train'
+                      WHEN sample_idx >= a_ + 14 AND sample_idx < a_ + ab + 14 THEN 'val'
+                      WHEN sample_idx >= a_ + ab + 28 THEN 'test' ELSE 'purged' END AS split,
+              least(greatest(0.4 * p_forest + 0.4 * p_boosted + 0.2 * p_sequence, 0.0), 1.0) AS p_final
+       FROM a)
+"""
+
+BLEND_SQL = SCORED_SQL_CTE + "SELECT symbol, bar_date, p_final FROM sp"
+
+PROBABILITY_SIGNAL_SQL = SCORED_SQL_CTE + """
+SELECT symbol, bar_date, p_final,
+       CASE WHEN p_final > 0.55 THEN 'BUY' WHEN p_final < 0.45 THEN 'SELL' ELSE 'HOLD' END AS signal
+FROM sp"""
+
+PURGED_SPLIT_SQL = SCORED_SQL_CTE + "SELECT symbol, bar_date, sample_idx, split FROM sp"
+
+CLASS_BALANCE_SQL = SCORED_SQL_CTE + """
+, k AS (SELECT DISTINCT symbol FROM sp), ss AS (SELECT unnest(['train','val','test']) AS split)
+SELECT k.symbol, ss.split,
+       count(*) FILTER (WHERE sp.direction = 1) AS up, count(*) FILTER (WHERE sp.direction = 0) AS down,
+       count(sp.symbol) AS total
+FROM k CROSS JOIN ss LEFT JOIN sp ON sp.symbol = k.symbol AND sp.split = ss.split
+GROUP BY k.symbol, ss.split"""
+
+CLASS_WEIGHTS_SQL = SCORED_SQL_CTE + """
+, t AS (SELECT symbol, count(*) AS total, count(*) FILTER (WHERE direction = 1) AS n_up,
+               count(*) FILTER (WHERE direction = 0) AS n_down FROM sp WHERE split = 'train' GROUP BY symbol)
+SELECT symbol, total, n_up, n_down, total / (2.0 * n_up + 1e-8) AS weight_up,
+       total / (2.0 * n_down + 1e-8) AS weight_down,
+       CASE WHEN n_up = 0 THEN 1.0 ELSE n_down::DOUBLE / n_up END AS pos_scale,
+       least(greatest(n_down::DOUBLE / total, 0.3), 0.7) AS focal_alpha
+FROM t"""
+
+_LONG_SQL = """
+, lg AS (
+  SELECT symbol, bar_date, split, direction, 'forest' AS model, p_forest AS p FROM sp WHERE split <> 'purged'
+  UNION ALL SELECT symbol, bar_date, split, direction, 'boosted', p_boosted FROM sp WHERE split <> 'purged'
+  UNION ALL SELECT symbol, bar_date, split, direction, 'sequence', p_sequence FROM sp WHERE split <> 'purged'
+  UNION ALL SELECT symbol, bar_date, split, direction, 'blend', p_final FROM sp WHERE split <> 'purged')
+"""
+
+DEGENERATE_CHECK_SQL = SCORED_SQL_CTE + _LONG_SQL + """
+, g AS (SELECT symbol, split, model, count(*) AS rows, count(*) FILTER (WHERE p > 0.5) AS up
+        FROM lg WHERE model <> 'blend' GROUP BY ALL)
+SELECT symbol, split, model, rows, up::DOUBLE / rows AS up_share,
+       (up = 0 OR up = rows OR up::DOUBLE / rows > 0.95 OR up::DOUBLE / rows < 1.0::DOUBLE - 0.95::DOUBLE)
+         AS degenerate
+FROM g"""
+
+CLASSIFICATION_METRICS_SQL = SCORED_SQL_CTE + _LONG_SQL + """
+, c AS (SELECT symbol, split, model,
+          count(*) FILTER (WHERE p <= 0.5 AND direction = 0) AS tn,
+          count(*) FILTER (WHERE p > 0.5 AND direction = 0) AS fp,
+          count(*) FILTER (WHERE p <= 0.5 AND direction = 1) AS fn,
+          count(*) FILTER (WHERE p > 0.5 AND direction = 1) AS tp,
+          count(*) FILTER (WHERE direction = 0) AS support_0,
+          count(*) FILTER (WHERE direction = 1) AS support_1,
+          avg(CASE WHEN p > 0.5 THEN 1.0 ELSE 0.0 END) AS pred_up_share
+        FROM lg GROUP BY ALL)
+SELECT symbol, split, model, tn, fp, fn, tp, support_0, support_1,
+       CASE WHEN tn + fp + fn + tp = 0 THEN 0.0 ELSE (tp + tn)::DOUBLE / (tn + fp + fn + tp) END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+       pred_up_share
+FROM c"""
+
+PROBABILITY_ERROR_SQL = SCORED_SQL_CTE + _LONG_SQL + """
+SELECT symbol, split, model, avg((p - direction) * (p - direction)) AS mse,
+       sqrt(avg((p - direction) * (p - direction))) AS rmse, avg(abs(p - direction)) AS mae
+FROM lg GROUP BY ALL"""
+
+ROC_AUC_SQL = SCORED_SQL_CTE + _LONG_SQL + """
+, per AS (SELECT symbol, split, model, p, count(*) FILTER (WHERE direction = 1) AS pos,
+                 count(*) FILTER (WHERE direction = 0) AS neg FROM lg GROUP BY ALL),
+cum AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY symbol, split, model ORDER BY p
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM per)
+SELECT symbol, split, model, sum(pos)::BIGINT AS pos, sum(neg)::BIGINT AS neg,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + 0.5 * neg)) / (sum(pos)::DOUBLE * sum(neg)) END AS auc
+FROM cum GROUP BY ALL"""
+
+SIGNAL_DISTRIBUTION_SQL = SCORED_SQL_CTE + """
+, sg AS (SELECT symbol, CASE WHEN p_final > 0.55 THEN 'BUY' WHEN p_final < 0.45 THEN 'SELL' ELSE 'HOLD' END AS signal FROM sp),
+k AS (SELECT symbol, count(*) AS n FROM sg GROUP BY symbol), l AS (SELECT unnest(['BUY','SELL','HOLD']) AS signal)
+SELECT k.symbol, l.signal, count(sg.symbol) AS count, count(sg.symbol)::DOUBLE / any_value(k.n) AS share
+FROM k CROSS JOIN l LEFT JOIN sg ON sg.symbol = k.symbol AND sg.signal = l.signal GROUP BY k.symbol, l.signal"""
+
+LEAKAGE_AUDIT_SQL = SCORED_SQL_CTE + """
+, g AS (SELECT symbol, count(*) FILTER (WHERE split = 'train') AS n_train,
+               count(*) FILTER (WHERE split = 'val') AS n_val, count(*) FILTER (WHERE split = 'test') AS n_test,
+               max(sample_idx) FILTER (WHERE split = 'train') AS train_max,
+               min(sample_idx) FILTER (WHERE split = 'val') AS val_min,
+               max(sample_idx) FILTER (WHERE split = 'val') AS val_max,
+               min(sample_idx) FILTER (WHERE split = 'test') AS test_min FROM sp GROUP BY symbol)
+SELECT *, val_min - train_max - 1 AS gap_train_val, test_min - val_max - 1 AS gap_val_test,
+       coalesce(train_max < val_min AND val_max < test_min, false) AS ordered,
+       coalesce(val_min - train_max - 1 >= 14 AND test_min - val_max - 1 >= 14, false) AS gaps_ok
+FROM g"""
+
+ADAPTIVE_BLEND_SQL = SCORED_SQL_CTE + """
+, m AS (SELECT symbol, split, count(*) FILTER (WHERE p_sequence > 0.5)::DOUBLE / count(*) AS up FROM sp GROUP BY ALL),
+w AS (SELECT sp.*, greatest(m.up, 1.0 - m.up) >= 0.95 AS fallback FROM sp JOIN m USING (symbol, split)
+      WHERE sp.split <> 'purged')
+SELECT symbol, bar_date, split,
+       CASE WHEN fallback THEN 0.5 ELSE 0.4 END AS w_forest, CASE WHEN fallback THEN 0.5 ELSE 0.4 END AS w_boosted,
+       CASE WHEN fallback THEN 0.0 ELSE 0.2 END AS w_sequence, fallback,
+       least(greatest(CASE WHEN fallback THEN 0.5 * p_forest + 0.5 * p_boosted + 0.0 * p_sequence
+                           ELSE 0.4 * p_forest + 0.4 * p_boosted + 0.2 * p_sequence END, 0.0), 1.0) AS p_final
+FROM w"""
+
+TIERED_WEIGHTS_SQL = SCORED_SQL_CTE + """
+, k AS (SELECT DISTINCT symbol FROM sp),
+v AS (SELECT symbol, count(*) FILTER (WHERE p_sequence > 0.5 AND direction = 1) AS tp,
+             count(*) FILTER (WHERE p_sequence > 0.5 AND direction = 0) AS fp,
+             count(*) FILTER (WHERE p_sequence <= 0.5 AND direction = 1) AS fn
+      FROM sp WHERE split = 'val' GROUP BY symbol),
+f AS (SELECT k.symbol, coalesce(CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END, 0.0) AS f1
+      FROM k LEFT JOIN v USING (symbol))
+SELECT symbol, f1 AS seq_val_f1,
+       CASE WHEN f1 > 0.4 THEN 0.4 WHEN f1 > 0 THEN 0.45 ELSE 0.5 END AS w_forest,
+       CASE WHEN f1 > 0.4 THEN 0.4 WHEN f1 > 0 THEN 0.45 ELSE 0.5 END AS w_boosted,
+       CASE WHEN f1 > 0.4 THEN 0.2 WHEN f1 > 0 THEN 0.1 ELSE 0.0 END AS w_sequence
+FROM f"""
