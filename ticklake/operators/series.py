@@ -83,12 +83,15 @@ def number_rows(df: DataFrame, keys, order: str, bucket: Column,
     if latest_by:
         order_spec.append(F.col(latest_by).desc())
     w = Window.partitionBy(*keys, b).orderBy(*order_spec)
+    # Bucket sizes come from the input itself (distinct order values when only
+    # the latest row per value is kept), so the count branch needs no window.
+    size = F.count_distinct(order) if latest_by else F.count(F.lit(1))
+    counts = df.groupBy(*keys, b).agg(size.alias("_n"))
     if latest_by:
         df = (df.withColumn("_prev_order", F.lag(order).over(w))
                 .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
                 .drop("_prev_order"))
-    df = materialize(df.withColumn("_local", F.row_number().over(w) - 1))
-    counts = df.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
+    df = df.withColumn("_local", F.row_number().over(w) - 1)
     wc = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_offset"))
     out = df.join(offsets, [*keys, b], "inner")
