@@ -109,3 +109,66 @@ def export_daily_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
         out_dir = os.path.join(checkpoint_dir(spark), f"daily-csv-{uuid.uuid4().hex}")
     write_daily_csv(daily, out_dir)
     return read_daily_csv(spark, out_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views by name), checked by the tests.
+
+FETCH_SUMMARY_SQL = """
+SELECT source, symbol, action, count(*) AS calls,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       coalesce(sum(coalesce(records, 0)) FILTER (WHERE status = 'success'), 0) AS records,
+       max(ts) AS last_ts, max(ts) FILTER (WHERE status = 'error') AS last_error_ts
+FROM fetch_log GROUP BY ALL"""
+
+LATEST_PRICES_SQL = """
+SELECT snapshot_id, symbol, price, price_change_24h, price_change_pct, volume_24h, high_24h, low_24h,
+       source, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, snapshot_id DESC) AS rn
+      FROM price_snapshots) WHERE rn = 1"""
+
+SCAN_SNAPSHOTS_SQL = """
+WITH top AS (SELECT * FROM price_snapshots ORDER BY ts DESC, snapshot_id DESC LIMIT 1000)
+SELECT CAST(row_number() OVER (ORDER BY ts, snapshot_id) AS INTEGER) AS row_num, snapshot_id, symbol,
+       price, source, ts FROM top"""
+
+LATEST_BARS_SQL_CTE = """
+WITH l0 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, interval, open_time
+                                                         ORDER BY ingest_seq DESC) AS rn_ FROM bars)
+            WHERE rn_ = 1),
+l AS (SELECT symbol, interval, open_time, ingest_seq,
+             CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+             CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+             CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+             CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+             CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume FROM l0)
+"""
+
+_DAILY_AGG = """
+  SELECT l.symbol, date_trunc('day', make_timestamp(l.open_time * 1000)) AS day,
+         arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high,
+         min(low) AS low, arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+         coalesce(sum(volume), 0.0) AS volume
+"""
+
+RESAMPLE_BARS_SQL = LATEST_BARS_SQL_CTE + _DAILY_AGG + """
+FROM l WHERE interval = '1h' GROUP BY ALL
+HAVING open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL"""
+
+SELECT_SOURCE_SQL = LATEST_BARS_SQL_CTE + """
+, cnt AS (SELECT symbol, interval, count(*) AS n FROM l GROUP BY ALL),
+ch AS (SELECT symbol, arg_min(interval, CASE interval WHEN '1d' THEN 1 WHEN '4h' THEN 2 ELSE 3 END)
+              AS source_interval
+       FROM cnt WHERE n >= 100 AND interval IN ('1d', '4h', '1h') GROUP BY symbol),
+d AS (SELECT l.symbol, CAST(make_timestamp(l.open_time * 1000) AS DATE) AS day, open, high, low, close,
+             volume, ch.source_interval
+      FROM l JOIN ch ON l.symbol = ch.symbol AND l.interval = ch.source_interval
+      WHERE ch.source_interval = '1d'),
+i AS (SELECT symbol, CAST(day AS DATE) AS day, open, high, low, close, volume, source_interval FROM (
+""" + _DAILY_AGG + """, any_value(ch.source_interval) AS source_interval
+      FROM l JOIN ch ON l.symbol = ch.symbol AND l.interval = ch.source_interval
+      WHERE ch.source_interval <> '1d' GROUP BY l.symbol, day)
+      WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL),
+u AS (SELECT * FROM d UNION ALL SELECT * FROM i)
+SELECT * FROM u WHERE symbol IN (SELECT symbol FROM u GROUP BY symbol HAVING count(*) >= 100)"""

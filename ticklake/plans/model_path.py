@@ -11,6 +11,7 @@ from ticklake.operators import dataset as ds
 from ticklake.operators import model_features as mf
 from ticklake.operators.resample import daily_source
 from ticklake.operators.series import ROW, number_rows, time_bucket
+from ticklake.plans.market import SELECT_SOURCE_SQL as _SOURCE
 from ticklake.plans.scores import split_scores
 from ticklake.sources.tables import read_table
 
@@ -110,3 +111,37 @@ def expanding_folds(spark: SparkSession, data_dir: str, n_splits: int = 5) -> Da
     role = F.when(F.col("pos") < test_lo, F.lit("train")).when(F.col("pos") < test_hi, F.lit("test"))
     out = j.withColumn("role", role).where(F.col("role").isNotNull())
     return out.select("symbol", F.col("fold").cast("int"), "bar_date", F.col("pos").cast("long"), "role")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables as views by name), checked by the tests.
+
+
+_LABEL_CTE = "WITH src AS (" + _SOURCE + """),
+nx AS (SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY day) AS next_close,
+              row_number() OVER (PARTITION BY symbol ORDER BY day DESC) AS from_end FROM src),
+lb AS (SELECT symbol, day, close,
+              CASE WHEN close = 0 OR close IS NULL OR next_close IS NULL THEN NULL
+                   ELSE next_close / close - 1 END AS next_return, next_close, from_end FROM nx)
+"""
+
+DIRECTION_LABEL_SQL = _LABEL_CTE + """
+SELECT symbol, day, close, next_return,
+       CAST(CASE WHEN next_return > 0.0015 THEN 1 WHEN next_return < -0.0015 THEN 0 ELSE -1 END AS INTEGER)
+         AS direction
+FROM lb WHERE next_return IS NOT NULL"""
+
+LABEL_PROFILE_SQL = _LABEL_CTE + """
+, d AS (SELECT symbol, day, CASE WHEN next_return > 0.0015 THEN 1 WHEN next_return < -0.0015 THEN 0 ELSE -1 END
+                 AS direction FROM lb WHERE next_return IS NOT NULL)
+SELECT symbol, min(day) AS first_day, max(day) AS last_day, count(*) AS rows,
+       count(*) FILTER (WHERE direction = 1) AS up, count(*) FILTER (WHERE direction = 0) AS down,
+       count(*) FILTER (WHERE direction = -1) AS dead,
+       100.0 * count(*) FILTER (WHERE direction = 1) / count(*) AS up_pct,
+       100.0 * count(*) FILTER (WHERE direction = 0) / count(*) AS down_pct,
+       100.0 * count(*) FILTER (WHERE direction = -1) / count(*) AS dead_pct
+FROM d GROUP BY symbol"""
+
+BINARY_LABEL_SQL = _LABEL_CTE + """
+SELECT symbol, day, CAST(coalesce(next_close > close * (1 + 0.0), false) AS INTEGER) AS label
+FROM lb WHERE from_end > 1"""
