@@ -12,6 +12,7 @@ from ticklake.operators import model_features as mf
 from ticklake.operators.resample import daily_source
 from ticklake.operators.series import ROW, number_rows, time_bucket
 from ticklake.plans.market import SELECT_SOURCE_SQL as _SOURCE
+from ticklake.plans.scores import blend as scores_blend
 from ticklake.plans.scores import split_scores
 from ticklake.sources.tables import read_table
 
@@ -113,6 +114,48 @@ def expanding_folds(spark: SparkSession, data_dir: str, n_splits: int = 5) -> Da
     return out.select("symbol", F.col("fold").cast("int"), "bar_date", F.col("pos").cast("long"), "role")
 
 
+def _clip01(c):
+    """Clip to [0, 1]; NULL stays NULL (greatest and least skip NULLs)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0)))
+
+
+def market_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation features in [0, 1] per daily bar for a trading agent.
+
+    Price and MACD signal are min-max scaled on each symbol's first
+    ``min(252, max(61, n div 5))`` bars; RSI / 100; 5-bar return + 0.5; 20-bar
+    population deviation of 1-bar returns / 0.1; volume over its warm-up mean,
+    / 3; and the day's blended model probability.  Everything is clipped to
+    [0, 1]; a missing value is 0.5.
+    """
+    sf = mf.indicator_ratios(mf.return_features(mf.daily_frame(daily_bars(spark, data_dir))))
+    sf = sf.with_columns({"_ret1": mf.ratio_change(F.col("close"), sf.lag("close")),
+                          "_ret5": mf.ratio_change(F.col("close"), sf.lag("close", 5)),
+                          "_macd_sig": F.col("macd_signal_pct") * F.col("close")})
+    sf = sf.with_columns({"_vol20": sf.rolling(F.stddev_pop, "_ret1", 20)})
+    rows = sf.home()
+    n = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    rows = rows.join(n, "symbol")
+    warm = F.least(F.lit(252), F.greatest(F.lit(61), (F.col("_n") / 5).cast("long")))
+    stats = rows.where(F.col(ROW) < warm).groupBy("symbol").agg(
+        F.min("close").alias("_cl"), F.max("close").alias("_ch"), F.min("_macd_sig").alias("_ml"),
+        F.max("_macd_sig").alias("_mh"), F.avg("volume").alias("_vm"))
+    rows = rows.join(stats, "symbol")
+    blend = scores_blend(spark, data_dir).select("symbol", F.col("bar_date").alias("day"), "p_final")
+    rows = rows.join(blend, ["symbol", "day"], "left")
+    from ticklake.functions.numeric import div as _div
+    feats = {
+        "price": _div(F.col("close") - F.col("_cl"), F.col("_ch") - F.col("_cl")),
+        "macd_signal": _div(F.col("_macd_sig") - F.col("_ml"), F.col("_mh") - F.col("_ml")),
+        "rsi": F.col("rsi_14") / F.lit(100.0),
+        "return_5": F.col("_ret5") + F.lit(0.5),
+        "volatility_20": F.col("_vol20") / F.lit(0.1),
+        "volume": _div(F.col("volume"), F.col("_vm")) / F.lit(3.0),
+        "model_prob": F.col("p_final"),
+    }
+    return rows.select("symbol", "day", *[F.coalesce(_clip01(v), F.lit(0.5)).alias(k) for k, v in feats.items()])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views by name), checked by the tests.
 
