@@ -85,17 +85,29 @@ def volatility_features(sf: SeriesFrame) -> SeriesFrame:
     return sf
 
 
-def volume_pattern_features(sf: SeriesFrame) -> SeriesFrame:
-    """Volume ratio and momentum, OBV, breakouts, trend streaks, distance to extremes."""
-    c, h, l, v = (F.col(x) for x in ["close", "high", "low", "volume"])
+def volume_pattern_inputs(sf: SeriesFrame) -> tuple[SeriesFrame, list[Carry]]:
+    """Per-row OBV terms and trend-run starts, and the carries that accumulate
+    them; the carries may run in the same round as other running quantities."""
+    c, v = F.col("close"), F.col("volume")
     prev_c = sf.lag("close")
     rising = F.coalesce(c > prev_c, F.lit(False))
     sf = sf.with_columns({"_rising": rising,
                           "_obv_term": F.when(F.col(ROW) > 0, v * F.signum(c - prev_c))})
     start = (F.col(ROW) == 0) | (F.col("_rising") != sf.lag("_rising"))
     sf = sf.with_columns({"_run_start": F.when(start, F.col(ROW))})
-    sf = sf.carry([Carry("sum", "obv", F.col("_obv_term")),
-                   Carry("max", "_run_from", F.col("_run_start"))])
+    return sf, [Carry("sum", "obv", F.col("_obv_term")),
+                Carry("max", "_run_from", F.col("_run_start"))]
+
+
+def volume_pattern_features(sf: SeriesFrame, carried: bool = False) -> SeriesFrame:
+    """Volume ratio and momentum, OBV, breakouts, trend streaks, distance to extremes.
+
+    With ``carried``, the carries of ``volume_pattern_inputs`` already ran.
+    """
+    if not carried:
+        sf, carries = volume_pattern_inputs(sf)
+        sf = sf.carry(carries)
+    c, h, l, v = (F.col(x) for x in ["close", "high", "low", "volume"])
     pos = (F.col(ROW) - F.col("_run_from") + 1).cast("int")
     vol_mean = sf.rolling(F.avg, "volume", 20)
     v5 = sf.lag("volume", 5)
@@ -117,12 +129,16 @@ def volume_pattern_features(sf: SeriesFrame) -> SeriesFrame:
 
 
 def feature_frame(bars: DataFrame, **frame_opts) -> SeriesFrame:
-    """Cleaned bars with indicators and every rule-path feature, in one frame."""
-    sf = rule_indicators(clean_frame(bars, **frame_opts))
+    """Cleaned bars with indicators and every rule-path feature, in one frame.
+
+    Two carry rounds: price filling, then every running quantity at once.
+    """
+    sf, carries = volume_pattern_inputs(clean_frame(bars, **frame_opts))
+    sf = rule_indicators(sf, extra=carries)
     sf = price_features(sf)
     sf = dynamics_features(sf)
     sf = volatility_features(sf)
-    return volume_pattern_features(sf)
+    return volume_pattern_features(sf, carried=True)
 
 
 def complete_rows(df: DataFrame, cols) -> DataFrame:

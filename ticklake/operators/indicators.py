@@ -3,6 +3,11 @@
 Row lookbacks count rows, not time.  Exponential recurrences are computed by
 ``SeriesFrame.carry`` kind ``ewm``; a recurrence seeded with its first input
 (``y_0 = x_0``) is expressed by feeding ``x_0 / alpha`` as the first term.
+
+An EMA of an EMA (the MACD signal line) needs no second carry round: two
+exponential filters in a row equal a fixed combination of two single filters
+over the original input (partial fractions of their transfer functions), so
+all recurrences of the indicator set are carried in one round.
 """
 
 from __future__ import annotations
@@ -28,6 +33,21 @@ def seeded(x: Column, alpha: float, start: Column | None = None) -> Column:
     return F.when(before, F.lit(0.0)).when(first, x / F.lit(alpha)).otherwise(x)
 
 
+def cascade_ewm(inner: str, outer_of_input: str, inner_alpha: float, outer_alpha: float) -> Column:
+    """The outer EMA (``outer_alpha``) of an inner EMA column, from carries only.
+
+    With ``d = 1 - alpha`` and ``E_a(x)`` the EMA of ``x`` (zero before the
+    first term), ``E_b(E_a(x)) = (a * d_b * E_b(x) - b * d_a * E_a(x)) / (d_b - d_a)``
+    for ``a != b``.  ``inner`` is ``E_a(x)`` and ``outer_of_input`` is ``E_b(x)``
+    over the same input ``x``.
+    """
+    a, b = float(inner_alpha), float(outer_alpha)
+    da, db = 1.0 - a, 1.0 - b
+    if da == db:
+        raise ValueError("the two EMAs need different alphas")
+    return (F.lit(a * db) * F.col(outer_of_input) - F.lit(b * da) * F.col(inner)) / F.lit(db - da)
+
+
 def true_range(sf: SeriesFrame, h="high", l="low", c="close") -> Column:
     """max(h - l, |h - c_prev|, |l - c_prev|); h - l on the first row."""
     hc, lc, cc = F.col(h), F.col(l), F.col(c)
@@ -35,7 +55,8 @@ def true_range(sf: SeriesFrame, h="high", l="low", c="close") -> Column:
     return F.greatest(hc - lc, F.abs(hc - prev), F.abs(lc - prev))
 
 
-def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume") -> SeriesFrame:
+def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume",
+                    extra: list[Carry] | None = None) -> SeriesFrame:
     """The eleven rule-path indicators on a cleaned frame.
 
     sma_20; ema_20 (seeded with the first close); rsi_14 (Wilder-weighted
@@ -43,6 +64,9 @@ def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume") -
     losses, NULL when neither); MACD 12/26/9 with every EMA seeded at row 0;
     Bollinger 20 with 2 sample deviations; atr_14 as the simple mean of 14 true
     ranges; vwap accumulated from the series start.
+
+    ``extra`` carries (over columns already on the frame) are computed in the
+    same carry round.
     """
     cc, hc, lc, vc = F.col(c), F.col(h), F.col(l), F.col(v)
     prev = sf.lag(c)
@@ -56,19 +80,28 @@ def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume") -
         "_pv": F.when(vc.isNotNull(), vc * (hc + lc + cc) / F.lit(3.0)),
     })
     sf = sf.with_columns({"atr_14": sf.rolling(F.avg, "_tr", 14)})
-    a20, a12, a26, ar = ema_alpha(20), ema_alpha(12), ema_alpha(26), 1.0 / 14.0
+    a20, a12, a26, a9, ar = ema_alpha(20), ema_alpha(12), ema_alpha(26), ema_alpha(9), 1.0 / 14.0
+    # The signal line is the 9-row EMA of macd_line = EMA12 - EMA26.  Both EMAs
+    # equal the close on row 0, so macd_line starts at 0 and seeding the signal
+    # line with it is the same as starting it from 0: it is the cascade of the
+    # 9-row EMA over each of the two seeded close EMAs.
     sf = sf.carry([
         Carry("ewm", "ema_20", seeded(cc, a20), a20),
         Carry("ewm", "_ema12", seeded(cc, a12), a12),
         Carry("ewm", "_ema26", seeded(cc, a26), a26),
+        Carry("ewm", "_ema9_12", seeded(cc, a12), a9),
+        Carry("ewm", "_ema9_26", seeded(cc, a26), a9),
         Carry("ewm", "_g", F.col("_gain"), ar),
         Carry("ewm", "_l", F.col("_loss"), ar),
         Carry("sum", "_cum_pv", F.col("_pv")),
         Carry("sum", "_cum_v", vc),
+        *(extra or []),
     ])
-    sf = sf.with_columns({"macd_line": F.col("_ema12") - F.col("_ema26")})
-    a9 = ema_alpha(9)
-    sf = sf.carry([Carry("ewm", "macd_signal", seeded(F.col("macd_line"), a9), a9)])
+    sf = sf.with_columns({
+        "macd_line": F.col("_ema12") - F.col("_ema26"),
+        "macd_signal": (cascade_ewm("_ema12", "_ema9_12", a12, a9)
+                        - cascade_ewm("_ema26", "_ema9_26", a26, a9)),
+    })
     g, lo = F.col("_g"), F.col("_l")
     rsi = (F.when(F.col(ROW) < 13, F.lit(None))
             .when(lo == 0, F.when(g > 0, F.lit(100.0)))
@@ -84,6 +117,6 @@ def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume") -
     })
     sf = sf.with_columns({k: F.when(~cond_nulls, F.col(k)) for k in
                           ["ema_20", "macd_line", "macd_signal", "macd_hist"]})
-    sf.df = sf.df.drop("_sd20", "_tr", "_gain", "_loss", "_pv", "_ema12", "_ema26", "_g", "_l",
-                       "_cum_pv", "_cum_v")
+    sf.df = sf.df.drop("_sd20", "_tr", "_gain", "_loss", "_pv", "_ema12", "_ema26", "_ema9_12",
+                       "_ema9_26", "_g", "_l", "_cum_pv", "_cum_v")
     return sf

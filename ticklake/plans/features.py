@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import features as fo
 from ticklake.operators import profile as po
+from ticklake.operators.series import materialize
 from ticklake.sources.tables import read_table
 
 KEYS = ["symbol", "interval"]
@@ -78,13 +79,18 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.correlation_matrix(feature_matrix(spark, data_dir), KEYS, PROFILE_FEATURES)
 
 
-def _target(spark, data_dir):
-    return po.target_stats(feature_matrix(spark, data_dir), KEYS, RANK_FEATURES, TARGET)
+def _target(fm: DataFrame) -> DataFrame:
+    return po.target_stats(fm, KEYS, RANK_FEATURES, TARGET)
+
+
+def _shared_matrix(spark, data_dir) -> DataFrame:
+    """The feature table written once, for jobs that aggregate it several ways."""
+    return materialize(feature_matrix(spark, data_dir))
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """r with close of every non-constant feature, ranked, top and bottom ten marked."""
-    t = _target(spark, data_dir).where((F.col("_rows") >= 2) & ~F.col("constant") & F.col("r").isNotNull())
+    t = _target(feature_matrix(spark, data_dir)).where((F.col("_rows") >= 2) & ~F.col("constant") & F.col("r").isNotNull())
     t = t.withColumn("r", F.bround("r", 4))
     t = po.ranked(t, KEYS, "r", "rank", descending=True, base=1)
     from pyspark.sql import Window
@@ -95,7 +101,7 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks by |r| with close and by variance; lowest-variance features flagged."""
-    t = _target(spark, data_dir).where(~F.col("constant") & F.col("variance").isNotNull())
+    t = _target(feature_matrix(spark, data_dir)).where(~F.col("constant") & F.col("variance").isNotNull())
     t = t.withColumn("abs_r", F.abs("r"))
     t = po.ranked(t, KEYS, "abs_r", "rank_abs_r")
     t = po.ranked(t, KEYS, "variance", "rank_variance")
@@ -105,19 +111,25 @@ def variance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("variance") <= F.col("_q5")).alias("low_variance"))
 
 
-def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binned mutual information of each non-constant feature with close."""
-    fm = feature_matrix(spark, data_dir)
+def _mutual_information(fm: DataFrame, target: DataFrame) -> DataFrame:
     mi = po.binned_mutual_information(fm, KEYS, RANK_FEATURES, TARGET)
-    const = _target(spark, data_dir).where(~F.col("constant")).select(*KEYS, "feature")
+    const = target.where(~F.col("constant")).select(*KEYS, "feature")
     return mi.join(const, [*KEYS, "feature"])
 
 
+def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binned mutual information of each non-constant feature with close."""
+    fm = _shared_matrix(spark, data_dir)
+    return _mutual_information(fm, _target(fm))
+
+
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the 0-based ranks by |r|, variance and mutual information."""
-    t = _target(spark, data_dir).where(~F.col("constant") & F.col("variance").isNotNull())
+    fm = _shared_matrix(spark, data_dir)
+    target = _target(fm)
+    t = target.where(~F.col("constant") & F.col("variance").isNotNull())
     t = t.withColumn("abs_r", F.abs("r"))
-    mi = mutual_information(spark, data_dir)
+    mi = _mutual_information(fm, target)
     t = t.join(mi, [*KEYS, "feature"], "left")
     t = po.ranked(t, KEYS, "abs_r", "rank_abs_r")
     t = po.ranked(t, KEYS, "variance", "rank_variance")
