@@ -362,6 +362,19 @@ def evaluate_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("sequence_degenerate"), F.lit(True)).alias("sequence_degenerate"))
 
 
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``evaluate_ensemble`` as one nested record per symbol (weights,
+    thresholds, validation F1 and test metrics), ready for a JSON report."""
+    from ticklake.sources.reports import nest_evaluation
+    return nest_evaluation(evaluate_ensemble(spark, data_dir), ev.BUY_THRESHOLD, ev.SELL_THRESHOLD)
+
+
+def write_evaluation_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the evaluation report as JSON documents and read them back."""
+    from ticklake.sources.reports import read_report, write_report
+    return read_report(spark, write_report(evaluation_report(spark, data_dir), out_dir))
+
+
 def latest_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last test day's probabilities, adaptive weights, signal and band."""
     rows = adaptive_blend_rows(spark, data_dir).where(F.col("split") == "test")
