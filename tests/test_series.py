@@ -29,11 +29,11 @@ def test_number_rows_is_exact(spark):
         assert list(g["_i"]) == list(range(len(g)))
 
 
-@pytest.mark.parametrize("chunk", [192, 1024])
-def test_carries_match_loops(spark, chunk):
+@pytest.mark.parametrize("chunk,group", [(192, 1024), (192, 2), (192, 3), (1024, 1024)])
+def test_carries_match_loops(spark, chunk, group):
     df = _series_df(spark)
     numbered = number_rows(df, ["k"], "t", time_bucket("t", 100))
-    sf = SeriesFrame.build(numbered, ["k"], chunk=chunk)
+    sf = SeriesFrame.build(numbered, ["k"], chunk=chunk, group=group)
     a = 2.0 / 21
     sf = sf.carry([Carry("sum", "s", F.col("x")), Carry("max", "m", F.col("x")),
                    Carry("last", "l", F.col("x")), Carry("last_before", "lb", F.col("x")),

@@ -15,7 +15,9 @@ rows.  This module instead cuts every series into chunks of ``chunk`` rows:
 * ``SeriesFrame.carry`` computes unbounded running quantities (sums, maxima,
   last valid value, first valid value, linear recurrences) in two passes: a
   window inside each chunk, plus a carry from earlier chunks taken from a
-  per-chunk summary table with one row per chunk.
+  per-chunk summary table with one row per chunk.  Summaries are combined
+  with two-level prefixes (groups of chunks, then group totals) and a shifted
+  ``groupBy``, so no task holds all chunk summaries of a long series.
 
 Every window is ``partitionBy(*keys, _chunk)``, so tasks are bounded by the
 chunk size whatever the series length, and all windows of a pipeline share one
@@ -44,6 +46,8 @@ GHOST = "_ghost"
 DEFAULT_CHUNK = 1024
 DEFAULT_LOOKBACK = 96
 DEFAULT_TRUST = 48
+# Chunks per group in the two-level prefix over chunk summaries.
+SUPER = 1024
 
 # Interval labels such as 1m, 15m, 1h, 4h, 1d, 1w as milliseconds.
 _UNIT_MS = {"s": 1000, "m": 60_000, "h": 3_600_000, "d": 86_400_000, "w": 604_800_000}
@@ -132,16 +136,19 @@ class Carry:
 class SeriesFrame:
     """A chunked, ghost-padded view of many series; see the module docstring."""
 
-    def __init__(self, df: DataFrame, keys, chunk: int, lookback: int, trust: int):
+    def __init__(self, df: DataFrame, keys, chunk: int, lookback: int, trust: int,
+                 group: int = SUPER):
         self.df = df
         self.keys = list(keys)
         self.chunk = chunk
         self.lookback = lookback
         self.trust = trust
+        self.group = group
 
     @classmethod
     def build(cls, numbered: DataFrame, keys, chunk: int = DEFAULT_CHUNK,
-              lookback: int = DEFAULT_LOOKBACK, trust: int = DEFAULT_TRUST) -> "SeriesFrame":
+              lookback: int = DEFAULT_LOOKBACK, trust: int = DEFAULT_TRUST,
+              group: int = SUPER) -> "SeriesFrame":
         if not (0 < trust < lookback and chunk >= 2 * lookback):
             raise ValueError("need 0 < trust < lookback and chunk >= 2 * lookback")
         c, lb = chunk, lookback
@@ -152,7 +159,7 @@ class SeriesFrame:
         df = (df.withColumn(CHUNK, (F.floor(F.col(ROW) / F.lit(c)) + F.col("_shift")).cast("long"))
                 .withColumn(GHOST, F.col("_shift") == 1)
                 .drop("_shift"))
-        return cls(df, keys, chunk, lookback, trust)
+        return cls(df, keys, chunk, lookback, trust, group)
 
     # -- windows -----------------------------------------------------------
     def window(self):
@@ -184,12 +191,14 @@ class SeriesFrame:
         return F.when(F.count(x).over(self.rows(-n, -1)) == n, fn(x).over(self.rows(-n, -1)))
 
     def with_columns(self, cols: dict) -> "SeriesFrame":
-        return SeriesFrame(self.df.withColumns(cols), self.keys, self.chunk, self.lookback, self.trust)
+        return SeriesFrame(self.df.withColumns(cols), self.keys, self.chunk, self.lookback, self.trust,
+                           self.group)
 
     def where(self, cond) -> "SeriesFrame":
         """Filter rows; only valid for conditions that hold for a whole
         (keys, chunk) group or that do not remove rows used by later windows."""
-        return SeriesFrame(self.df.where(cond), self.keys, self.chunk, self.lookback, self.trust)
+        return SeriesFrame(self.df.where(cond), self.keys, self.chunk, self.lookback, self.trust,
+                           self.group)
 
     def home(self) -> DataFrame:
         """One row per series position: the home copy of each row, except the
@@ -205,6 +214,106 @@ class SeriesFrame:
         return F.when(chunk_col <= 0, F.lit(0)).otherwise(
             chunk_col * self.chunk - self.lookback + self.trust)
 
+    def _ewm_depth(self, alpha: float) -> int:
+        """Earlier chunks whose carried EMA weight is above about 1e-40."""
+        d = 1.0 - float(alpha)
+        return max(1, math.ceil((92.0 / -math.log(d) + self.lookback) / self.chunk) + 1)
+
+    def _combine(self, table: DataFrame, specs: list[Carry]) -> DataFrame:
+        """Per-chunk carry values from the per-chunk summary ``table``.
+
+        Chunk ``t`` needs the summaries of all chunks up to ``t - 2`` (a
+        prefix), the head of chunk ``t - 1`` and, for EMA carries, the heads of
+        the last few chunks.  Prefixes are taken in two levels: a window over
+        groups of ``group`` consecutive chunks and a window over the group
+        totals, so no window holds more than ``group`` chunks or
+        ``rows / (chunk * group)`` group totals of a series.  Every chunk then
+        sends its head and prefix values to the chunks after it (an explode),
+        and one ``groupBy`` on (series, target chunk) collects them.
+        """
+        keys = self.keys
+        sup = "_sup"
+        tb = table.withColumn(sup, F.floor(F.col(CHUNK) / F.lit(self.group)).cast("long"))
+        w_in = Window.partitionBy(*keys, sup).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, 0)
+        w_sup = Window.partitionBy(*keys).orderBy(sup).rowsBetween(Window.unboundedPreceding, -1)
+        prefixed = [s for s in specs if s.kind in ("sum", "max", "min", "last", "last_before")]
+        within, totals, before = {}, [], []
+        for s in prefixed:
+            full, tot = f"_full_{s.name}", f"_tot_{s.name}"
+            if s.kind == "sum":
+                within[f"_in_{s.name}"] = F.sum(full).over(w_in)
+                totals.append(F.sum(full).alias(tot))
+                before.append(F.sum(tot).over(w_sup).alias(f"_sp_{s.name}"))
+            elif s.kind in ("max", "min"):
+                fn = F.max if s.kind == "max" else F.min
+                within[f"_in_{s.name}"] = fn(full).over(w_in)
+                totals.append(fn(full).alias(tot))
+                before.append(fn(tot).over(w_sup).alias(f"_sp_{s.name}"))
+            else:
+                within[f"_in_{s.name}"] = F.last(full, ignorenulls=True).over(w_in)
+                totals.append(F.max_by(full, F.when(F.col(full).isNotNull(), F.col(CHUNK))).alias(tot))
+                before.append(F.last(tot, ignorenulls=True).over(w_sup).alias(f"_sp_{s.name}"))
+        prefix = {}
+        if prefixed:
+            tb = tb.withColumns(within)
+            sp = tb.groupBy(*keys, sup).agg(*totals).select(*keys, sup, *before)
+            tb = tb.join(sp, [*keys, sup], "left")
+            for s in prefixed:
+                a, b = F.col(f"_sp_{s.name}"), F.col(f"_in_{s.name}")
+                if s.kind == "sum":
+                    prefix[s.name] = F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))
+                elif s.kind == "max":
+                    prefix[s.name] = F.greatest(a, b)
+                elif s.kind == "min":
+                    prefix[s.name] = F.least(a, b)
+                else:
+                    prefix[s.name] = F.coalesce(b, a)
+        ewms = [s for s in specs if s.kind == "ewm"]
+        reach = max([2] + [self._ewm_depth(s.alpha) for s in ewms])
+        k, t = F.col("_k"), F.col(CHUNK) + F.col("_k")
+        sent = tb.select(*keys, CHUNK, *[F.col(f"_head_{s.name}") for s in prefixed + ewms],
+                         *[v.alias(f"_pre_{n}") for n, v in prefix.items()],
+                         F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("_k"))
+        b_t = self._carry_start(t)
+        b_src = self._carry_start(F.col(CHUNK) + F.lit(1))
+        aggs = []
+        for s in prefixed:
+            aggs.append(F.first(F.when(k == 1, F.col(f"_head_{s.name}")), ignorenulls=True).alias(f"_h1_{s.name}"))
+            aggs.append(F.first(F.when(k == 2, F.col(f"_pre_{s.name}")), ignorenulls=True).alias(f"_p2_{s.name}"))
+        for s in ewms:
+            d = 1.0 - float(s.alpha)
+            w = F.pow(F.lit(d), (b_t - b_src).cast("double"))
+            aggs.append(F.sum(F.when(k <= self._ewm_depth(s.alpha),
+                                     w * F.coalesce(F.col(f"_head_{s.name}"), F.lit(0.0))))
+                        .alias(f"_e_{s.name}"))
+        got = sent.groupBy(*keys, t.alias("_t")).agg(*aggs) if aggs else None
+        carries = []
+        for s in prefixed + ewms:
+            h1, p2 = F.col(f"_h1_{s.name}"), F.col(f"_p2_{s.name}")
+            if s.kind == "sum":
+                cexpr = F.coalesce(p2, F.lit(0.0)) + F.coalesce(h1, F.lit(0.0))
+            elif s.kind == "max":
+                cexpr = F.greatest(p2, h1)
+            elif s.kind == "min":
+                cexpr = F.least(p2, h1)
+            elif s.kind in ("last", "last_before"):
+                cexpr = F.coalesce(h1, p2)
+            else:
+                cexpr = F.coalesce(F.col(f"_e_{s.name}"), F.lit(0.0))
+            carries.append(cexpr.alias(f"_carry_{s.name}"))
+        # Every chunk of the frame gets a row, also those no earlier chunk sends to.
+        out = table.select(*keys, CHUNK)
+        if got is not None:
+            out = out.join(got.withColumnRenamed("_t", CHUNK), [*keys, CHUNK], "left")
+        firsts = [s for s in specs if s.kind == "first"]
+        if firsts:
+            fs = table.groupBy(*keys).agg(*[
+                F.min_by(f"_full_{s.name}", F.when(F.col(f"_full_{s.name}").isNotNull(), F.col(CHUNK)))
+                .alias(f"_carry_{s.name}") for s in firsts])
+            out = out.join(fs, keys, "left")
+            carries += [F.col(f"_carry_{s.name}") for s in firsts]
+        return out.select(*keys, CHUNK, *carries)
+
     def carry(self, specs: list[Carry]) -> "SeriesFrame":
         """Add one column per spec with its exact running value on home rows."""
         keys = self.keys
@@ -217,7 +326,7 @@ class SeriesFrame:
         head = home & (F.col(ROW) < next_start)
         run = self.window().rowsBetween(Window.unboundedPreceding, 0)
         run_before = self.window().rowsBetween(Window.unboundedPreceding, -1)
-        locals_, aggs, carries = {}, [], []
+        locals_, aggs = {}, []
         for s in specs:
             loc = f"_loc_{s.name}"
             full, hd = f"_full_{s.name}", f"_head_{s.name}"
@@ -250,35 +359,7 @@ class SeriesFrame:
                 raise ValueError(f"unknown carry kind {s.kind}")
         df = materialize(df.withColumns(locals_) if locals_ else df)
         table = df.groupBy(*keys, CHUNK).agg(*aggs)
-        wk = Window.partitionBy(*keys).orderBy(CHUNK)
-        older = wk.rowsBetween(Window.unboundedPreceding, -2)
-        whole = wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        tchunk = F.col(CHUNK)
-        for s in specs:
-            full, hd, cname = f"_full_{s.name}", f"_head_{s.name}", f"_carry_{s.name}"
-            if s.kind == "sum":
-                cexpr = (F.coalesce(F.sum(full).over(older), F.lit(0.0))
-                         + F.coalesce(F.lag(hd, 1).over(wk), F.lit(0.0)))
-            elif s.kind == "max":
-                cexpr = F.greatest(F.max(full).over(older), F.lag(hd, 1).over(wk))
-            elif s.kind == "min":
-                cexpr = F.least(F.min(full).over(older), F.lag(hd, 1).over(wk))
-            elif s.kind in ("last", "last_before"):
-                cexpr = F.coalesce(F.lag(hd, 1).over(wk), F.last(full, ignorenulls=True).over(older))
-            elif s.kind == "first":
-                cexpr = F.first(full, ignorenulls=True).over(whole)
-            else:
-                d = 1.0 - float(s.alpha)
-                depth = max(1, math.ceil((92.0 / -math.log(d) + self.lookback) / self.chunk) + 1)
-                b_c = self._carry_start(tchunk)
-                cexpr = F.lit(0.0)
-                for k in range(1, depth + 1):
-                    b_src = self._carry_start(tchunk - k + 1)
-                    cexpr = cexpr + F.pow(F.lit(d), (b_c - b_src).cast("double")) * F.coalesce(
-                        F.lag(hd, k).over(wk), F.lit(0.0))
-            carries.append(cexpr.alias(cname))
-        table = table.select(*keys, CHUNK, *carries)
-        df = df.join(table, [*keys, CHUNK], "left")
+        df = df.join(self._combine(table, specs), [*keys, CHUNK], "left")
         results = {}
         for s in specs:
             loc, cname = f"_loc_{s.name}", f"_carry_{s.name}"
@@ -298,7 +379,7 @@ class SeriesFrame:
                 results[s.name] = F.col(loc) + F.pow(F.lit(d), e) * F.col(cname)
         df = df.withColumns(results)
         drop = [c for c in df.columns if c.startswith("_loc_") or c.startswith("_carry_")]
-        return SeriesFrame(df.drop(*drop), keys, self.chunk, self.lookback, self.trust)
+        return SeriesFrame(df.drop(*drop), keys, self.chunk, self.lookback, self.trust, self.group)
 
 
 def series_count(df: DataFrame, keys, name: str = "_n") -> DataFrame:
