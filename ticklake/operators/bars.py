@@ -35,14 +35,29 @@ def nan_to_null(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: finite(c) for c in cols if dict(df.dtypes)[c] in ("double", "float")})
 
 
+def latest_per_key(bars: DataFrame) -> DataFrame:
+    """One row per bar key, the one with the largest ingest_seq; NaN as NULL.
+
+    A partial aggregation: copies of a key are combined inside each task
+    before the shuffle, so a key repeated any number of times costs one
+    partial row per task.
+    """
+    cols = [c for c in bars.columns if c not in BAR_KEY and c != "ingest_seq"]
+    agg = bars.groupBy(*BAR_KEY).agg(
+        F.max_by(F.struct(*cols, "ingest_seq"), F.col("ingest_seq")).alias("_r"))
+    out = agg.select(*BAR_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols + ["ingest_seq"]])
+    return nan_to_null(out, [c for c in BAR_VALUES if c in out.columns])
+
+
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Numbered series with one row per bar key, the latest arrival kept.
 
     Adds ``_i``, the 0-based position in the series.  NaN becomes NULL; no
-    other value is changed.
+    other value is changed.  Copies are removed by ``latest_per_key`` before
+    rows are numbered, so numbering tasks hold at most one time bucket of
+    distinct bars.
     """
-    df = nan_to_null(bars, [c for c in BAR_VALUES if c in bars.columns])
-    return number_rows(df, SERIES_KEYS, "open_time", bar_bucket(), latest_by="ingest_seq")
+    return number_rows(latest_per_key(bars), SERIES_KEYS, "open_time", bar_bucket())
 
 
 def null_invalid(df: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.numeric import finite
-from ticklake.operators.bars import BAR_KEY, BAR_VALUES
+from ticklake.operators.bars import latest_per_key
 
 # Intervals tried for the daily model series, in order of preference.
 DAILY_SOURCES = ["1d", "4h", "1h"]
@@ -16,19 +15,6 @@ BAR_STRUCT = ["open", "high", "low", "close", "volume", "quote_volume", "trade_c
               "taker_buy_vol", "open_time_dt", "close_time"]
 
 
-def latest_per_key(bars: DataFrame) -> DataFrame:
-    """One row per bar key, the one with the largest ingest_seq; NaN as NULL.
-
-    A partial aggregation: copies of a key meet only in the shuffle.
-    """
-    cols = [c for c in bars.columns if c not in BAR_KEY and c != "ingest_seq"]
-    agg = bars.groupBy(*BAR_KEY).agg(
-        F.max_by(F.struct(*cols, "ingest_seq"), F.col("ingest_seq")).alias("_r"))
-    out = agg.select(*BAR_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols + ["ingest_seq"]])
-    return out.withColumns({c: finite(c) for c in BAR_VALUES
-                            if c in out.columns and dict(out.dtypes)[c] == "double"})
-
-
 def resample(bars: DataFrame, bucket: str = "1 day") -> DataFrame:
     """Aggregate bars per symbol and UTC bucket of open_time.
 

@@ -7,8 +7,7 @@ whole series into one task, and one hot series may hold a large share of all
 rows.  This module instead cuts every series into chunks of ``chunk`` rows:
 
 * ``number_rows`` gives each row its exact 0-based position ``_i`` in its series
-  (optionally keeping one row per time stamp) using bounded time buckets, a
-  small count table and a prefix sum over it.
+  using bounded time buckets, a small count table and a prefix sum over it.
 * ``SeriesFrame.build`` assigns chunk ``_i div chunk`` and copies the last
   ``lookback`` rows of each chunk into the next one as *ghost* rows, so bounded
   windows and lags of up to ``trust`` rows are exact on every home row.
@@ -71,30 +70,20 @@ def time_bucket(order_col, width) -> Column:
     return F.floor(o / w).cast("long")
 
 
-def number_rows(df: DataFrame, keys, order: str, bucket: Column,
-                latest_by: str | None = None) -> DataFrame:
+def number_rows(df: DataFrame, keys, order: str, bucket: Column) -> DataFrame:
     """Add ``_i``, the 0-based position of each row in its series by ``order``.
 
     ``bucket`` maps each row to a coarse time bucket; each bucket is numbered
     in its own task and a prefix sum over the per-bucket counts turns local
-    numbers into series positions.  With ``latest_by``, only the row with the
-    largest ``latest_by`` per (keys, order) is kept (ties are exact copies).
+    numbers into series positions.  Rows should be unique per (keys, order):
+    remove copies first with a partial aggregation, so a repeated key never
+    gathers its copies in one numbering task.
     """
     keys = list(keys)
     b = "_bucket"
     df = df.withColumn(b, bucket)
-    order_spec = [F.col(order).asc()]
-    if latest_by:
-        order_spec.append(F.col(latest_by).desc())
-    w = Window.partitionBy(*keys, b).orderBy(*order_spec)
-    # Bucket sizes come from the input itself (distinct order values when only
-    # the latest row per value is kept), so the count branch needs no window.
-    size = F.count_distinct(order) if latest_by else F.count(F.lit(1))
-    counts = df.groupBy(*keys, b).agg(size.alias("_n"))
-    if latest_by:
-        df = (df.withColumn("_prev_order", F.lag(order).over(w))
-                .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
-                .drop("_prev_order"))
+    w = Window.partitionBy(*keys, b).orderBy(F.col(order).asc())
+    counts = df.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
     df = df.withColumn("_local", F.row_number().over(w) - 1)
     wc = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wc), F.lit(0)).alias("_offset"))
