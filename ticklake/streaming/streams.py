@@ -202,6 +202,9 @@ def stream_daily_bars(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 SIGNAL_STREAM_COLUMNS = ["symbol", "interval", "open_time", "rsi_signal", "macd_signal", "bb_signal",
                          "ma_signal", "combined", "strength", "close", "rsi_14", "macd_line", "ema_20"]
+SIGNAL_STREAM_SCHEMA = ("symbol string, interval string, open_time bigint, rsi_signal string, "
+                        "macd_signal string, bb_signal string, ma_signal string, combined string, "
+                        "strength double, close double, rsi_14 double, macd_line double, ema_20 double")
 
 
 def stream_signals(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -243,5 +246,5 @@ def stream_signals(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
     _run(src.writeStream.foreachBatch(handle), os.path.join(wd, "_checkpoint"))
     if not stores.exists(spark, emitted):
-        return spark.createDataFrame([], "symbol string, interval string, open_time bigint")
+        return spark.createDataFrame([], SIGNAL_STREAM_SCHEMA)
     return spark.read.parquet(emitted).drop("batch_id").select(*SIGNAL_STREAM_COLUMNS)
