@@ -48,3 +48,23 @@ def test_scan_bars_keeps_oldest_rows(spark, odd):
     full = rule_path.scan_bars(spark, odd, sym, itv).toPandas()
     assert list(full["open_time"]) == list(want["open_time"])
     assert rule_path.scan_bars(spark, odd, "NOSUCHUSDT", itv).count() == 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_dimension_broadcasts_only_below_limit(spark):
+    from ticklake.sources.tables import small_dimension
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(0, 1000).selectExpr("id % 7 AS k", "id AS v")
+        dim = spark.range(0, 7).selectExpr("id AS k", "id * 10 AS w")
+        small = facts.join(small_dimension(dim, max_rows=10), "k")
+        large = facts.join(small_dimension(dim, max_rows=6), "k")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert sorted(small.collect()) == sorted(large.collect())
+        assert small.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
