@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.numeric import div
 from ticklake.operators import dataset as ds
 from ticklake.operators import model_features as mf
 from ticklake.operators.resample import daily_source
@@ -143,14 +144,13 @@ def market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.join(stats, "symbol")
     blend = scores_blend(spark, data_dir).select("symbol", F.col("bar_date").alias("day"), "p_final")
     rows = rows.join(blend, ["symbol", "day"], "left")
-    from ticklake.functions.numeric import div as _div
     feats = {
-        "price": _div(F.col("close") - F.col("_cl"), F.col("_ch") - F.col("_cl")),
-        "macd_signal": _div(F.col("_macd_sig") - F.col("_ml"), F.col("_mh") - F.col("_ml")),
+        "price": div(F.col("close") - F.col("_cl"), F.col("_ch") - F.col("_cl")),
+        "macd_signal": div(F.col("_macd_sig") - F.col("_ml"), F.col("_mh") - F.col("_ml")),
         "rsi": F.col("rsi_14") / F.lit(100.0),
         "return_5": F.col("_ret5") + F.lit(0.5),
         "volatility_20": F.col("_vol20") / F.lit(0.1),
-        "volume": _div(F.col("volume"), F.col("_vm")) / F.lit(3.0),
+        "volume": div(F.col("volume"), F.col("_vm")) / F.lit(3.0),
         "model_prob": F.col("p_final"),
     }
     return rows.select("symbol", "day", *[F.coalesce(_clip01(v), F.lit(0.5)).alias(k) for k, v in feats.items()])

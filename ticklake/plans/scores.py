@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import div
 from ticklake.operators import evaluate as ev
+from ticklake.sources.reports import nest_evaluation, read_report, write_report
 from ticklake.sources.tables import read_table
 
 
@@ -365,13 +366,11 @@ def evaluate_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``evaluate_ensemble`` as one nested record per symbol (weights,
     thresholds, validation F1 and test metrics), ready for a JSON report."""
-    from ticklake.sources.reports import nest_evaluation
     return nest_evaluation(evaluate_ensemble(spark, data_dir), ev.BUY_THRESHOLD, ev.SELL_THRESHOLD)
 
 
 def write_evaluation_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the evaluation report as JSON documents and read them back."""
-    from ticklake.sources.reports import read_report, write_report
     return read_report(spark, write_report(evaluation_report(spark, data_dir), out_dir))
 
 
