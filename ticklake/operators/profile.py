@@ -20,15 +20,84 @@ def long_features(df: DataFrame, keys, features) -> DataFrame:
     return wide.unpivot(list(keys), list(features), "feature", "value")
 
 
-def describe(long: DataFrame, keys) -> DataFrame:
-    """count, mean, sample sd, min, interpolated quartiles, max, nulls per feature."""
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(long: DataFrame, keys, probs=QUARTILES, accuracy: int = 10000) -> DataFrame:
+    """Exact quantiles of ``value`` per (keys, feature), linearly interpolated
+    between the order statistics at position ``p * (n - 1)``.
+
+    No group is sorted or held in one task.  A quantile sketch
+    (``percentile_approx``, rank error at most ``n / accuracy``) gives a narrow
+    value band around each target rank; one counting pass checks that both
+    order statistics lie in the band (else the band widens to the group's
+    range); values in the band are reduced to (value, count) pairs, so ties
+    collapse, and a running count over them locates the order statistics.  A
+    window holds at most about ``4 n / accuracy`` distinct values.
+
+    Returns (keys, feature, n, and one column ``q<i>`` per probability).
+    """
+    keys = list(keys)
+    g = [*keys, "feature"]
+    eps = 2.0 / accuracy
+    data = long.select(*g, finite(F.col("value")).alias("v")).where(F.col("v").isNotNull())
+    pcts = [x for q in probs for x in (max(0.0, q - eps), min(1.0, q + eps))]
+    n = F.col("_n")
+    bands = data.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.min("v").alias("_min"),
+                                 F.max("v").alias("_max"),
+                                 F.percentile_approx("v", pcts, accuracy).alias("_b"))
+    r_lo, r_hi = {}, {}
+    for i, q in enumerate(probs):
+        r_lo[i] = F.floor(F.lit(float(q)) * (n - 1)).cast("long")
+        r_hi[i] = F.least(r_lo[i] + 1, n - 1)
+    j = data.join(bands, g)
+    checks = j.groupBy(*g).agg(*[
+        agg for i in range(len(probs)) for agg in (
+            F.count_if(F.col("v") < F.col("_b")[2 * i]).alias(f"_below{i}"),
+            F.count_if(F.col("v") <= F.col("_b")[2 * i + 1]).alias(f"_upto{i}"))])
+    bands = bands.join(checks, g)
+    cols = {}
+    for i in range(len(probs)):
+        ok = (F.col(f"_below{i}") <= r_lo[i]) & (F.col(f"_upto{i}") > r_hi[i])
+        cols[f"_lo{i}"] = F.when(ok, F.col("_b")[2 * i]).otherwise(F.col("_min"))
+        cols[f"_hi{i}"] = F.when(ok, F.col("_b")[2 * i + 1]).otherwise(F.col("_max"))
+        cols[f"_below{i}"] = F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0))
+    bands = bands.withColumns(cols).select(
+        *g, "_n", *[c for i in range(len(probs)) for c in (f"_lo{i}", f"_hi{i}", f"_below{i}")])
+    hits = F.array(*[F.when((F.col("v") >= F.col(f"_lo{i}")) & (F.col("v") <= F.col(f"_hi{i}")), F.lit(i))
+                     for i in range(len(probs))])
+    inband = (data.join(bands.select(*g, *[f"_{b}{i}" for i in range(len(probs)) for b in ("lo", "hi")]), g)
+                  .select(*g, "v", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("_qi")))
+    counted = inband.groupBy(*g, "_qi", "v").agg(F.count(F.lit(1)).alias("_c"))
+    below = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(probs))]), F.col("_qi") + 1)
+    counted = counted.join(bands.select(*g, "_n", *[f"_below{i}" for i in range(len(probs))]), g)
+    w = Window.partitionBy(*g, "_qi").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    counted = counted.withColumn("_cum", F.sum("_c").over(w) + below)
+    lo_rank = F.element_at(F.array(*[r_lo[i] for i in range(len(probs))]), F.col("_qi") + 1)
+    hi_rank = F.element_at(F.array(*[r_hi[i] for i in range(len(probs))]), F.col("_qi") + 1)
+    picked = counted.groupBy(*g, "_qi", "_n").agg(
+        F.min(F.when(F.col("_cum") > lo_rank, F.col("v"))).alias("_vlo"),
+        F.min(F.when(F.col("_cum") > hi_rank, F.col("v"))).alias("_vhi"))
+    prob = F.element_at(F.array(*[F.lit(float(q)) for q in probs]), F.col("_qi") + 1)
+    pos = prob * (F.col("_n") - 1).cast("double")
+    frac = pos - F.floor(pos)
+    picked = picked.withColumn("_val", F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
+    return picked.groupBy(*g).agg(
+        F.first("_n").alias("n"),
+        *[F.max(F.when(F.col("_qi") == i, F.col("_val"))).alias(f"q{i}") for i in range(len(probs))])
+
+
+def describe(long: DataFrame, keys, accuracy: int = 10000) -> DataFrame:
+    """count, mean, sample sd, min, exact interpolated quartiles, max, nulls per feature."""
+    keys = list(keys)
     v = finite(F.col("value"))
     g = long.groupBy(*keys, "feature").agg(
         F.count(F.lit(1)).alias("_rows"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("sd"), F.min(v).alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"), F.max(v).alias("max"))
+        F.stddev_samp(v).alias("sd"), F.min(v).alias("min"), F.max(v).alias("max"))
+    q = exact_quantiles(long, keys, QUARTILES, accuracy)
+    g = g.join(q, [*keys, "feature"], "left")
     return g.select(*keys, "feature", F.col("count").cast("long"), "mean", "sd", "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
+                    F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"),
                     "max", (F.col("_rows") - F.col("count")).cast("long").alias("null_count"),
                     (F.lit(100.0) * (F.col("_rows") - F.col("count")) / F.col("_rows")).alias("null_pct"))
 

@@ -60,8 +60,11 @@ def _long(spark, data_dir):
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """count, mean, sd, min, exact quartiles, max and nulls per series and feature."""
-    return po.describe(_long(spark, data_dir), KEYS)
+    """count, mean, sd, min, exact quartiles, max and nulls per series and feature.
+
+    The quartile search reads the feature table three times, so it is written once.
+    """
+    return po.describe(po.long_features(_shared_matrix(spark, data_dir), KEYS, PROFILE_FEATURES), KEYS)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
