@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators.evaluate import split_label
 from ticklake.operators.model_features import FEATURE_COLUMNS
-from ticklake.operators.series import ROW, SeriesFrame, number_rows, time_bucket
+from ticklake.operators.series import ROW, SeriesFrame, materialize, number_rows, time_bucket
 
 WINDOW_SIZE = 30
 MIN_FEATURE_ROWS = 110
@@ -33,6 +33,8 @@ def build_samples(features: DataFrame, window: int = WINDOW_SIZE, min_rows: int
     ``scaler`` (symbol, feature, mean, sd, fit_rows) and ``stages`` (row counts
     per symbol at each stage).
     """
+    # The feature table feeds several aggregations and joins below; write it once.
+    features = materialize(features)
     counts = features.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_feature_rows"))
     enough = counts.where(F.col("n_feature_rows") >= min_rows)
     kept = features.join(enough.select("symbol"), "symbol", "left_semi").where(F.col("direction") != -1)
