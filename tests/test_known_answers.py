@@ -86,3 +86,27 @@ def test_split_bounds_of_published_datasets(spark, n, val, test):
     df = spark.range(n).withColumn("split", ev.split_label(F.col("id"), F.lit(n)))
     b = {r.split: (r.lo, r.hi + 1) for r in df.groupBy("split").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()}
     assert b["val"] == val and b["test"] == test and b["train"][0] == 0
+
+
+def test_first_best_keeps_earliest_tie():
+    from ticklake.plans.models import first_best
+    assert first_best([0.2, 0.5, 0.5, 0.1]) == 1
+    assert first_best([0.0]) == 0
+    assert first_best([0.3, 0.1, 0.3]) == 0
+
+
+def test_tune_time_series_on_small_grids(spark, sf001):
+    from ticklake.plans.models import tune_time_series
+    forest = {"numTrees": [3, 5], "maxDepth": [2, 3], "minInstancesPerNode": [1], "featureSubsetStrategy": ["sqrt"]}
+    boosted = {"maxIter": [2, 3], "maxDepth": [2], "stepSize": [0.1], "subsamplingRate": [1.0],
+               "featureSubsetStrategy": ["all"]}
+    out = tune_time_series(spark, sf001, n_iter=2, n_splits=2, forest_grid=forest, boosted_grid=boosted).collect()
+    by_model = {}
+    for r in out:
+        by_model.setdefault(r.model, {})[r.param] = (r.value, r.cv_f1)
+    assert set(by_model) == {"forest", "boosted"}
+    for name, grid in (("forest", forest), ("boosted", boosted)):
+        assert set(by_model[name]) == set(grid)
+        assert all(v in [str(x) for x in grid[k]] for k, (v, _) in by_model[name].items())
+        f1s = {f for _, f in by_model[name].values()}
+        assert len(f1s) == 1 and 0.0 <= f1s.pop() <= 1.0
