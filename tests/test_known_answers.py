@@ -60,7 +60,7 @@ def test_metrics_examples(spark):
         assert abs(v - 2 / 3) < 1e-12
 
 
-def test_published_confusion_matrix(spark):
+def test_metrics_of_a_known_confusion_matrix(spark):
     rows = [("g", 0.0, 0)] * 136 + [("g", 1.0, 0)] * 86 + [("g", 0.0, 1)] * 93 + [("g", 1.0, 1)] * 122
     m = ev.classification_metrics(spark.createDataFrame(rows, "g string, p double, direction int"), ["g"]).first()
     assert round(m.accuracy, 6) == 0.590389 and round(m.precision, 6) == 0.586538
@@ -82,7 +82,7 @@ def test_auc_matches_pairs(spark):
 @pytest.mark.parametrize("n,val,test", [(2964 - 30, (2048, 2483), (2497, 2934)),
                                         (3022 - 30, (2088, 2532), (2546, 2992)),
                                         (2011 - 30, (1381, 1673), (1687, 1981))])
-def test_split_bounds_of_published_datasets(spark, n, val, test):
+def test_split_bounds_of_known_dataset_sizes(spark, n, val, test):
     df = spark.range(n).withColumn("split", ev.split_label(F.col("id"), F.lit(n)))
     b = {r.split: (r.lo, r.hi + 1) for r in df.groupBy("split").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()}
     assert b["val"] == val and b["test"] == test and b["train"][0] == 0
