@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,18 +40,20 @@ def ensure_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this must be a shared file system path set by the operator.
-    Only when the setting is absent (local runs and tests) a fresh scratch
-    folder is created and registered.
+    A cluster names it in ``spark.checkpoint.dir``.  Only a local session, whose
+    driver and executors are one process, gets a scratch folder when it is unset;
+    elsewhere that is an error, as executors would not see a folder of the driver.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
-    if not current:
-        current = tempfile.mkdtemp(prefix="ticklake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current and re.fullmatch(r"local(\[.*\])?", context.master):
+            current = tempfile.mkdtemp(prefix="ticklake-ckpt-")
+        if not current:
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
+        context.setCheckpointDir(current)
+        current = context.getCheckpointDir()
     return current
