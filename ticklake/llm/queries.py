@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.languages import identify_languages, learn_languages
 from ticklake.llm.mixing import mix_sources
+from ticklake.llm.near_documents import near_duplicates
 from ticklake.llm.pieces import encode_pieces
 from ticklake.llm.quality import judge_documents
 from ticklake.llm.sharding import shard_documents
@@ -69,3 +70,8 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def piece_model(tokenizer_dir: str | None = None) -> bytes:
     """The SentencePiece model of a folder of tokenizers, by default that of TOKENIZER_DIR."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it stands for the group."""
+    return near_duplicates(read_documents(spark, data_dir))
