@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.languages import identify_languages, learn_languages
+from ticklake.llm.lines import drop_repeated_lines
 from ticklake.llm.mixing import mix_sources
 from ticklake.llm.near_documents import near_duplicates
 from ticklake.llm.pieces import encode_pieces
@@ -75,3 +76,8 @@ def piece_model(tokenizer_dir: str | None = None) -> bytes:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it stands for the group."""
     return near_duplicates(read_documents(spark, data_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that equal or nearly equal an earlier one."""
+    return drop_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "text", "lines_removed")
