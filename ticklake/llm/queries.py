@@ -12,6 +12,7 @@ from ticklake.llm.languages import identify_languages, learn_languages
 from ticklake.llm.lines import drop_repeated_lines
 from ticklake.llm.mixing import mix_sources
 from ticklake.llm.near_documents import near_duplicates
+from ticklake.llm.near_vectors import near_vectors
 from ticklake.llm.pieces import encode_pieces
 from ticklake.llm.quality import judge_documents
 from ticklake.llm.sharding import shard_documents
@@ -81,3 +82,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that equal or nearly equal an earlier one."""
     return drop_repeated_lines(read_documents(spark, data_dir)).select("doc_id", "text", "lines_removed")
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
