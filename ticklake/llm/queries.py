@@ -13,6 +13,7 @@ from ticklake.llm.lines import drop_repeated_lines
 from ticklake.llm.mixing import mix_sources
 from ticklake.llm.near_documents import near_duplicates
 from ticklake.llm.near_vectors import near_vectors
+from ticklake.llm.passages import drop_shared_passages
 from ticklake.llm.pieces import encode_pieces
 from ticklake.llm.quality import judge_documents
 from ticklake.llm.sharding import shard_documents
@@ -87,3 +88,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages that earlier ones have."""
+    return drop_shared_passages(read_documents(spark, data_dir)).drop("kept")
