@@ -2,8 +2,8 @@
 
 Candidates share a bucket (a hash band, a block of bits).  Comparing all pairs of a
 bucket would take the square of its size, so its members are first compared with one
-leader; then only members that are not yet in the leader's group are compared with
-the others.  Every pair of a bucket is thus in one group or has been compared.
+leader, and those that stay apart with a second one; only members that are still
+outside the bucket's largest group are compared with all others.  Every pair of a bucket is thus in one group or has been compared.
 """
 
 from __future__ import annotations
@@ -52,12 +52,24 @@ def bucket_groups(buckets: DataFrame, similar: Similar) -> DataFrame:
     members = stored(buckets.join(sizes.where("leader < last"), "bucket").select("bucket", "node", "leader"), "buckets")
     links = stored(similar(members.where("node > leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()), "links")
     roots = connected(links)
-    # buckets whose members are in different groups: compare the stragglers with all others
-    own = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lead = own.where("node = leader").select("bucket", F.col("root").alias("first_root")).distinct()
-    rest = stored(own.join(lead, "bucket").select("bucket", "node", "root", "first_root"), "stragglers")
-    strays = rest.where("root != first_root").select("bucket", F.col("node").alias("stray"), F.col("root").alias("stray_root"))
-    pairs = (strays.join(rest, "bucket").where("stray_root != root and stray != node")
+    # a member unlike that leader may be like others: ask one more of each bucket, another in every bucket
+    second = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("leader"))
+    asked = (_with_root(members.select("bucket", "node"), roots).join(_with_root(second.withColumnRenamed("leader", "node"), roots).select(
+        "bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root")), "bucket").where("root != leader_root"))
+    asked = asked.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
+    links = stored(links.union(similar(asked.join(links, ["a", "b"], "left_anti"))), "links")
+    roots = connected(links)
+    # what is still outside the largest group of its bucket is compared with all others there
+    own = stored(_with_root(members.select("bucket", "node"), roots), "members")
+    main = own.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    own = own.join(main.where("roots > 1"), "bucket")
+    strays = own.where("root != main").select("bucket", F.col("node").alias("stray"), F.col("root").alias("stray_root"))
+    pairs = (strays.join(own, "bucket").where("stray_root != root")
              .select(F.greatest("stray", "node").alias("a"), F.least("stray", "node").alias("b")).distinct())
     more = stored(similar(pairs.join(links, ["a", "b"], "left_anti")), "links")
     return roots if more.isEmpty() else connected(links.union(more))
+
+
+def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``root`` to the nodes: that of their group, or the node itself."""
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
