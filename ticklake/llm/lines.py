@@ -4,7 +4,8 @@ Lines are compared by their words in lower case, without punctuation.  Different
 are near if their SimHash fingerprints differ in at most three of 64 bits and their
 texts reach the edit similarity.  A fingerprint has five blocks of bits; three
 differing bits leave two blocks equal, so lines that share a pair of blocks are all
-the candidates there are.
+the candidates there are.  Fingerprints are of the longer words; lines with fewer than
+eight of them are only compared as a whole.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from ticklake.llm.texts import parts, run_hashes, span_hashes, spans
 
 SIMILARITY = 0.8
 MAX_BITS = 3
+# words of up to three bytes are in most lines of a language and tell little
+SHORT_WORD = 3
+# with fewer words, one that differs changes more than MAX_BITS bits
+MIN_WORDS = 8
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -30,10 +35,14 @@ WORDED = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123
 
 
 def fingerprints(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SimHash of each run of word hashes: every bit by majority."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
-    ones = np.add.reduceat(bits, first[:-1], axis=0) if len(words) else np.zeros((0, 64), np.int32)
-    return np.packbits(2 * ones > np.diff(first)[:, None], axis=1).view(np.int64).ravel()
+    """SimHash of each run of word hashes: every bit by majority; 0 for runs under MIN_WORDS."""
+    out, long = np.zeros(len(first) - 1, np.int64), np.flatnonzero(np.diff(first) >= MIN_WORDS)
+    if len(long):
+        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
+        bounds = np.stack([first[long], first[long + 1]], axis=1).ravel()
+        ones = np.add.reduceat(np.vstack([bits, np.zeros((1, 64), np.int32)]), bounds, axis=0)[::2]
+        out[long] = np.packbits(2 * ones > np.diff(first)[long][:, None], axis=1).view(np.int64).ravel()
+    return out
 
 
 def line_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -50,7 +59,9 @@ def line_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     full = np.diff(first) > 0
     first = np.concatenate([first[:-1][full], first[-1:]])
     words = span_hashes(LOWER[data], starts, stops)
-    return owner[full], position[full], run_hashes(words, first[:-1], first[1:]).view(np.int64), fingerprints(words, first)
+    keys = run_hashes(words, first[:-1], first[1:]).view(np.int64)
+    telling = stops - starts > SHORT_WORD
+    return owner[full], position[full], keys, fingerprints(words[telling], np.concatenate([[0], np.cumsum(telling)])[first])
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -109,7 +120,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                                             F.count("*").alias("n")), "different-lines")
     blocks = [F.shiftrightunsigned("print", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in BLOCKS]
     pairs = [F.xxhash64(F.lit(i), a, b) for i, (a, b) in enumerate(combinations(blocks, 2))]
-    buckets = lines.select(F.col("key").alias("node"), F.explode(F.array(*pairs)).alias("bucket"))
+    buckets = lines.where("print != 0").select(F.col("key").alias("node"), F.explode(F.array(*pairs)).alias("bucket"))
     groups = bucket_groups(buckets, lambda p: _similar_lines(p, lines, texts))
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))
     best = grouped.where("node is not null").groupBy(F.col("root").alias("_root")).agg(F.min("first").alias("best"))
