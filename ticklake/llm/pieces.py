@@ -12,6 +12,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,12 @@ class PieceModel:
         return np.frombuffer(b"".join(own), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in own])])
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> SegmentEncoder:
+    """One per Python worker, so that its later tasks know the words of earlier ones."""
+    return PieceModel.parse(model).encoder()
+
+
 def decode_ids(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, np.ndarray]:
     """The text of a run of ids, and where each id's text begins."""
     flat, bounds = table
@@ -145,7 +152,7 @@ def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true" if threads > 1 else "false", "RAYON_NUM_THREADS": str(threads)}
-        encoder, table = parsed.encoder(), parsed.piece_bytes()
+        encoder, table = _encoder(model), parsed.piece_bytes()
         space = np.frombuffer(b" ", np.uint8)
         for batch in batches:
             for row, data, offsets in parts(batch.column("text")):

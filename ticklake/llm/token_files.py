@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,17 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut) if len(data) else np.zeros(1, np.int64)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> SegmentEncoder:
+    """One per Python worker, so that its later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return SegmentEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
     """Encode every text in ascending doc_id order, ``end_id`` after each, and write the files.
 
@@ -63,12 +75,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        encoder = SegmentEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        encoder = _encoder(tokenizer_json)
         part, chunk = TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, data, offsets in parts(batch.column("text")):
