@@ -70,6 +70,8 @@ def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     letter = is_letter(flat)
     keep = letter.copy()
     keep[1:] |= letter[:-1]
+    begin = offsets[:-1][np.diff(offsets) > 0]
+    keep[begin] = letter[begin]
     kept = np.concatenate([[0], np.cumsum(keep)])[offsets]
     return np.where(letter, flat, 32)[keep], kept
 

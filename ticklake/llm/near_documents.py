@@ -68,13 +68,6 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return mix(keys + np.arange(BANDS, dtype=np.uint64))
 
 
-def similarity(x: dict, y: dict) -> float:
-    """Probability Jaccard index of two weighted sets."""
-    keys = list(x.keys() | y.keys())
-    a, b = (np.array([s.get(k, 0) for k in keys], float) for s in (x, y))
-    return weighted_jaccard(a, b)
-
-
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     """The sum over i of 1 / sum over j of max(a_j / a_i, b_j / b_i), by sorting the ratios a / b."""
     both = (a > 0) & (b > 0)
@@ -95,10 +88,15 @@ def similar_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            left, right = ([part for part in _weighted(batch.column(c))] for c in ("text_a", "text_b"))
-            for (ka, wa), (kb, wb) in zip(left, right, strict=True):
-                keys = np.union1d(ka, kb)
+            if not batch.num_rows:
+                continue
+            found, ids = [], np.concatenate([batch.column("a").to_numpy(), batch.column("b").to_numpy()])
+            # a text is in many pairs: take its shingles once
+            _, first, at = np.unique(ids, return_index=True, return_inverse=True)
+            weighted = list(_weighted(pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]).take(pa.array(first))))
+            for i, j in zip(at[:batch.num_rows].tolist(), at[batch.num_rows:].tolist(), strict=True):
+                (ka, wa), (kb, wb) = weighted[i], weighted[j]
+                keys = np.unique(np.concatenate([ka, kb]))
                 a, b = np.zeros(len(keys)), np.zeros(len(keys))
                 a[np.searchsorted(keys, ka)] = wa
                 b[np.searchsorted(keys, kb)] = wb
