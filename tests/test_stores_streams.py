@@ -1,6 +1,7 @@
 """Keyed writes are idempotent and streams equal their batch twins across restarts."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -82,7 +83,7 @@ def test_signal_stream_one_batch_equals_batch_and_restart_is_stable(spark, sf001
     # All bars in one batch: the stream emits exactly the batch signals.
     whole = os.path.join(tmp, "whole")
     os.makedirs(whole)
-    os.link(src, os.path.join(whole, "bars.parquet"))
+    shutil.copyfile(src, os.path.join(whole, "bars.parquet"))
     one = streams.stream_signals(spark, sf001, work_dir=os.path.join(tmp, "w1"), bars_path=whole,
                                  files_per_batch=None)
     batch = signal_rows(spark.read.parquet(src)).select(

@@ -74,23 +74,32 @@ def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume",
     sf = sf.with_columns({
         "sma_20": sf.rolling(F.avg, c, 20),
         "_sd20": sf.rolling(F.stddev_samp, c, 20),
+        "_flat": sf.rolling(F.min, c, 20) == sf.rolling(F.max, c, 20),
+        "_move": F.when(first, F.lit(0.0)).otherwise(F.coalesce(cc - prev, F.lit(0.0))),
         "_tr": F.when(first, hc - lc).otherwise(true_range(sf, h, l, c)),
         "_gain": F.when(first, F.lit(0.0)).otherwise(F.greatest(cc - prev, F.lit(0.0))),
         "_loss": F.when(first, F.lit(0.0)).otherwise(F.greatest(prev - cc, F.lit(0.0))),
         "_pv": F.when(vc.isNotNull(), vc * (hc + lc + cc) / F.lit(3.0)),
     })
-    sf = sf.with_columns({"atr_14": sf.rolling(F.avg, "_tr", 14)})
+    # equal prices: sums and deviations would leave rounding noise around them
+    sf = sf.with_columns({
+        "atr_14": sf.rolling(F.avg, "_tr", 14),
+        "sma_20": F.when(F.col("_flat") & F.col("sma_20").isNotNull(), cc).otherwise(F.col("sma_20")),
+        "_sd20": F.when(F.col("_flat") & F.col("_sd20").isNotNull(), F.lit(0.0)).otherwise(F.col("_sd20")),
+    })
     a20, a12, a26, a9, ar = ema_alpha(20), ema_alpha(12), ema_alpha(26), ema_alpha(9), 1.0 / 14.0
-    # The signal line is the 9-row EMA of macd_line = EMA12 - EMA26.  Both EMAs
-    # equal the close on row 0, so macd_line starts at 0 and seeding the signal
-    # line with it is the same as starting it from 0: it is the cascade of the
-    # 9-row EMA over each of the two seeded close EMAs.
+    # Each EMA is carried as its gap to the close: gap = (1 - alpha) * (gap_prev + move),
+    # 0 on row 0.  On flat prices a gap shrinks without changing sign, where the
+    # EMA itself would waver around the close.  macd_line = EMA12 - EMA26 is the gap of the
+    # 26-row EMA less that of the 12-row one, and the signal line, a 9-row EMA that
+    # starts from 0, is the cascade over both gaps.
+    gap = lambda alpha: F.col("_move") * F.lit((1.0 - alpha) / alpha)
     sf = sf.carry([
-        Carry("ewm", "ema_20", seeded(cc, a20), a20),
-        Carry("ewm", "_ema12", seeded(cc, a12), a12),
-        Carry("ewm", "_ema26", seeded(cc, a26), a26),
-        Carry("ewm", "_ema9_12", seeded(cc, a12), a9),
-        Carry("ewm", "_ema9_26", seeded(cc, a26), a9),
+        Carry("ewm", "_gap20", gap(a20), a20),
+        Carry("ewm", "_gap12", gap(a12), a12),
+        Carry("ewm", "_gap26", gap(a26), a26),
+        Carry("ewm", "_gap9_12", gap(a12), a9),
+        Carry("ewm", "_gap9_26", gap(a26), a9),
         Carry("ewm", "_g", F.col("_gain"), ar),
         Carry("ewm", "_l", F.col("_loss"), ar),
         Carry("sum", "_cum_pv", F.col("_pv")),
@@ -98,9 +107,10 @@ def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume",
         *(extra or []),
     ])
     sf = sf.with_columns({
-        "macd_line": F.col("_ema12") - F.col("_ema26"),
-        "macd_signal": (cascade_ewm("_ema12", "_ema9_12", a12, a9)
-                        - cascade_ewm("_ema26", "_ema9_26", a26, a9)),
+        "ema_20": cc - F.col("_gap20"),
+        "macd_line": F.col("_gap26") - F.col("_gap12"),
+        "macd_signal": (cascade_ewm("_gap26", "_gap9_26", a26, a9)
+                        - cascade_ewm("_gap12", "_gap9_12", a12, a9)),
     })
     g, lo = F.col("_g"), F.col("_l")
     rsi = (F.when(F.col(ROW) < 13, F.lit(None))
@@ -117,6 +127,6 @@ def rule_indicators(sf: SeriesFrame, c="close", h="high", l="low", v="volume",
     })
     sf = sf.with_columns({k: F.when(~cond_nulls, F.col(k)) for k in
                           ["ema_20", "macd_line", "macd_signal", "macd_hist"]})
-    sf.df = sf.df.drop("_sd20", "_tr", "_gain", "_loss", "_pv", "_ema12", "_ema26", "_ema9_12",
-                       "_ema9_26", "_g", "_l", "_cum_pv", "_cum_v")
+    sf.df = sf.df.drop("_sd20", "_flat", "_move", "_tr", "_gain", "_loss", "_pv", "_gap20", "_gap12", "_gap26",
+                       "_gap9_12", "_gap9_26", "_g", "_l", "_cum_pv", "_cum_v")
     return sf

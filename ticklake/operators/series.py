@@ -53,14 +53,14 @@ _UNIT_MS = {"s": 1000, "m": 60_000, "h": 3_600_000, "d": 86_400_000, "w": 604_80
 
 
 def interval_ms(interval) -> Column:
-    """Milliseconds of an interval label column (``'4h'`` -> 14400000)."""
+    """Milliseconds of an interval label column (``'4h'`` -> 14400000); a day for any other label."""
     c = F.col(interval) if isinstance(interval, str) else interval
-    n = F.regexp_extract(c, r"^(\d+)", 1).cast("long")
+    n = F.regexp_extract(c, r"^(\d+)", 1).try_cast("int")
     unit = F.regexp_extract(c, r"^\d+([smhdw])$", 1)
     ms = F.lit(None).cast("long")
     for u, v in _UNIT_MS.items():
         ms = F.when(unit == u, F.lit(v)).otherwise(ms)
-    return n * ms
+    return F.coalesce(F.nullif(n * ms, F.lit(0).cast("long")), F.lit(_UNIT_MS["d"]))
 
 
 def time_bucket(order_col, width) -> Column:
@@ -369,8 +369,3 @@ class SeriesFrame:
         df = df.withColumns(results)
         drop = [c for c in df.columns if c.startswith("_loc_") or c.startswith("_carry_")]
         return SeriesFrame(df.drop(*drop), keys, self.chunk, self.lookback, self.trust, self.group)
-
-
-def series_count(df: DataFrame, keys, name: str = "_n") -> DataFrame:
-    """Rows per series as a small table, computed with partial aggregation."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

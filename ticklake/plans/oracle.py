@@ -9,18 +9,14 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["scores", "backtest", "ingest", "market", "rule_path", "features", "model_path",
-                "profiling"]
+PLAN_MODULES = ["scores", "backtest", "ingest", "market", "rule_path", "features", "model_path"]
 
 
 def oracle_pairs() -> dict:
     """Query name -> (sql, query function)."""
     out = {}
     for mod in PLAN_MODULES:
-        try:
-            m = importlib.import_module(f"ticklake.plans.{mod}")
-        except ImportError:
-            continue
+        m = importlib.import_module(f"ticklake.plans.{mod}")
         for attr, value in vars(m).items():
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 name = attr[:-4].lower()
