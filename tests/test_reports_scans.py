@@ -44,7 +44,9 @@ def test_scan_bars_keeps_oldest_rows(spark, odd):
             .sort_values(["open_time", "ingest_seq"]).drop_duplicates("open_time", keep="last"))
     got = rule_path.scan_bars(spark, odd, sym, itv, limit=25).toPandas()
     assert list(got["open_time"]) == list(want["open_time"].head(25))
-    assert list(got["ingest_seq"]) == list(want["ingest_seq"].head(25))
+    assert list(got["row_num"]) == list(range(1, len(got) + 1))
+    for column in ("open", "high", "low", "close", "volume", "taker_buy_vol"):
+        pd.testing.assert_series_equal(got[column], want[column].head(25), check_index=False)
     full = rule_path.scan_bars(spark, odd, sym, itv).toPandas()
     assert list(full["open_time"]) == list(want["open_time"])
     assert rule_path.scan_bars(spark, odd, "NOSUCHUSDT", itv).count() == 0

@@ -36,7 +36,12 @@ def nan_to_null(df: DataFrame, cols) -> DataFrame:
 
 
 def latest_per_key(bars: DataFrame) -> DataFrame:
-    """One row per bar key, the one with the largest ingest_seq; NaN as NULL.
+    """One row per bar key, the one with the largest ingest_seq; NaN as NULL."""
+    return nan_to_null(stored_latest(bars), [c for c in BAR_VALUES if c in bars.columns])
+
+
+def stored_latest(bars: DataFrame) -> DataFrame:
+    """One row per bar key, the one with the largest ingest_seq, values as stored.
 
     A partial aggregation: copies of a key are combined inside each task
     before the shuffle, so a key repeated any number of times costs one
@@ -45,8 +50,7 @@ def latest_per_key(bars: DataFrame) -> DataFrame:
     cols = [c for c in bars.columns if c not in BAR_KEY and c != "ingest_seq"]
     agg = bars.groupBy(*BAR_KEY).agg(
         F.max_by(F.struct(*cols, "ingest_seq"), F.col("ingest_seq")).alias("_r"))
-    out = agg.select(*BAR_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols + ["ingest_seq"]])
-    return nan_to_null(out, [c for c in BAR_VALUES if c in out.columns])
+    return agg.select(*BAR_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols + ["ingest_seq"]])
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
