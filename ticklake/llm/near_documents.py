@@ -25,6 +25,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 6
+# share of equal registers from which two texts are compared: four and a half standard
+# deviations below the similarity, so about one similar pair in 300,000 falls short
+LIKELY = 0.65
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,6 +86,19 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float((1 / (high[at] / a[both] + low[at] / b[both])).sum())
 
 
+def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sketches (doc_id, sketch) agree in enough registers."""
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LIKELY * BANDS * BAND_ROWS))
+
+    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
+    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(estimate, "a long, b long")
+
+
 def similar_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of ids whose texts reach the similarity."""
 
@@ -133,18 +149,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 keys = band_keys(found).view(np.int64)
                 keys = pa.ListArray.from_arrays(pa.array(np.arange(len(offsets)) * BANDS, pa.int32()), pa.array(keys.ravel()))
                 own = batch.slice(row, len(offsets) - 1)
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("same"), pa.array(found.any(axis=1)), keys],
-                                                 names=["doc_id", "same", "worded", "bands"])
+                sketch = pa.array([registers.tobytes() for registers in found.astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("same"), pa.array(found.any(axis=1)), sketch, keys],
+                                                 names=["doc_id", "same", "worded", "sketch", "bands"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     same = F.unhex(F.md5(F.col("text").cast("binary")))
     signed = stored(texts.where("doc_id is not null and text is not null").withColumn("same", same)
-                    .mapInArrow(sign, "doc_id long, same binary, worded boolean, bands array<long>"), "signatures")
+                    .mapInArrow(sign, "doc_id long, same binary, worded boolean, sketch binary, bands array<long>"), "signatures")
     first = signed.groupBy("same").agg(F.min("doc_id").alias("first"))
     copies = stored(signed.join(first, "same").select("doc_id", "first", "worded"), "copies")
-    buckets = (signed.join(copies.where("doc_id = first and worded").select("doc_id").distinct(), "doc_id")
-               .select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")))
-    groups = bucket_groups(buckets, lambda pairs: similar_texts(pairs, texts))
+    different = signed.join(copies.where("doc_id = first and worded").select("doc_id").distinct(), "doc_id")
+    buckets = different.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+    groups = bucket_groups(buckets, lambda pairs: similar_texts(likely_pairs(pairs, different), texts))
     found = (copies.join(groups, copies["first"] == groups["node"], "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("root", "first")).alias("group_id")))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
