@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from ticklake.plans import ingest, market
+from ticklake.plans import ingest, market, models
 from ticklake.sources import stores
 from ticklake.streaming import streams
 
@@ -23,11 +23,41 @@ def test_upsert_is_idempotent(spark):
     assert out == {1: 1.0, 2: 9.0}
 
 
+def test_stopped_upsert_loses_nothing(spark):
+    root = tempfile.mkdtemp(prefix="upsert-")
+    df = spark.createDataFrame([("A", 1, 1.0), ("A", 2, 2.0)], "k string, t long, v double")
+    stores.upsert(spark, df, root, ["k", "t"])
+    # what a writer leaves that stopped before Spark marked its version complete
+    newer = spark.createDataFrame([("B", 1, 5.0)], "k string, t long, v double")
+    half = os.path.join(root, "v-00000002")
+    newer.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    assert not os.path.exists(os.path.join(half, "_SUCCESS"))
+    assert sorted(stores.read_versioned(spark, root).collect()) == sorted(df.collect())
+    out = stores.upsert(spark, newer, root, ["k", "t"])
+    assert sorted(map(tuple, out.collect())) == [("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 5.0)]
+
+
 def test_append_new_inserts_once(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
     df = spark.createDataFrame([("A", 1), ("A", 2)], "k string, t long")
     assert stores.append_new(spark, df, path, ["k", "t"]) == 2
     assert stores.append_new(spark, df, path, ["k", "t"]) == 0
+    unnamed = spark.createDataFrame([(None, 1)], "k string, t long")
+    assert [stores.append_new(spark, unnamed, path, ["k", "t"]) for _ in range(2)] == [1, 0]
+
+
+def test_snapshot_and_market_ingest_add_nothing_twice(spark, sf001):
+    store = tempfile.mkdtemp(prefix="quotes-")
+    assert ingest.run_snapshot_ingest(spark, sf001, store)["inserted"] > 0
+    assert ingest.run_snapshot_ingest(spark, sf001, store)["inserted"] == 0
+    assert ingest.run_market_ingest(spark, sf001, store)["inserted"] > 0
+    assert ingest.run_market_ingest(spark, sf001, store)["inserted"] == 0
+    rows = spark.read.parquet(os.path.join(store, "price_snapshots"))
+    assert rows.count() == rows.select("snapshot_id").distinct().count()
+    newest = {}
+    for r in sorted(rows.collect(), key=lambda r: (r.ts, r.snapshot_id)):
+        newest[r.symbol] = r.snapshot_id
+    assert {r.symbol: r.snapshot_id for r in market.latest_snapshots(rows).collect()} == newest
 
 
 def _split(src, folder, parts):
@@ -107,3 +137,32 @@ def test_signal_stream_one_batch_equals_batch_and_restart_is_stable(spark, sf001
     straight = streams.stream_signals(spark, sf001, work_dir=os.path.join(tmp, "w3"), bars_path=landed)
     assert restarted.count() == restarted.select(*keys).distinct().count() > 0
     assert restarted.exceptAll(straight).count() == 0 and straight.exceptAll(restarted).count() == 0
+
+
+def test_daily_stream_corrects_closed_days(spark):
+    hour, day = 3_600_000, 86_400_000
+    schema = "symbol string, interval string, open_time long, open double, high double, low double, close double, volume double, ingest_seq long"
+    bar = lambda at, price, seq: ("A", "1h", at, price, price, price, price, 1.0, seq)
+    landing = tempfile.mkdtemp(prefix="daily-")
+    batches = [[bar(0, 1.0, 1), bar(5 * hour, 2.0, 2), bar(day, 3.0, 3), bar(4 * day, 4.0, 4)],
+               [bar(6 * hour, 7.0, 5), bar(day, 9.0, 6), bar(5 * day, 5.0, 7)]]
+    work = tempfile.mkdtemp(prefix="daily-work-")
+    found = []
+    for n, rows in enumerate(batches):
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), os.path.join(landing, f"{n}.parquet"))
+        out = streams.stream_daily_bars(spark, "", work_dir=work, bars_path=landing)
+        found.append({(r.day, r.open, r.high, r.close, r.volume) for r in out.select(
+            (F.unix_millis("day") / day).cast("int").alias("day"), "open", "high", "close", "volume").collect()})
+    assert found[0] == {(0, 1.0, 2.0, 2.0, 2.0), (1, 3.0, 3.0, 3.0, 1.0)}
+    assert found[1] == {(0, 1.0, 7.0, 7.0, 3.0), (1, 9.0, 9.0, 9.0, 1.0)}
+
+
+def test_forest_does_not_depend_on_row_order(spark):
+    rows = [("A", i, [float(i % 7), float(i % 11)], i * i % 5 % 2) for i in range(200)]
+    schema = "symbol string, sample_idx long, features array<double>, direction int"
+    scores = []
+    for given in (rows, rows[::-1]):
+        samples = models.tabular(spark.createDataFrame(given, schema))
+        model = models.fit_forest(samples, {"numTrees": 5, "maxDepth": 4})
+        scores.append({r.sample_idx: r.p_up for r in models.p_up(model.transform(samples)).collect()})
+    assert scores[0] == scores[1]

@@ -32,12 +32,6 @@ def safe_log(c) -> Column:
     return F.when(c > 0, F.log(c))
 
 
-def safe_sqrt(c) -> Column:
-    """sqrt(x) for x >= 0, else NULL."""
-    c = col(c)
-    return F.when(c >= 0, F.sqrt(c))
-
-
 def pct_change(cur, prev) -> Column:
     """100 * (cur / prev - 1), NULL when prev is 0 or either side is NULL."""
     return F.lit(100.0) * (div(cur, prev) - F.lit(1.0))
@@ -54,8 +48,3 @@ def any_null(cols) -> Column:
     for c in cols:
         cond = cond | col(c).isNull()
     return cond
-
-
-def round_out(c, places: int = 6) -> Column:
-    """Banker's rounding, used only where a report rounds its values."""
-    return F.bround(col(c), places)

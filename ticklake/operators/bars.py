@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import finite
 from ticklake.operators.series import (Carry, SeriesFrame, interval_ms, number_rows,
-                                       time_bucket, ROW)
+                                       time_bucket)
 
 SERIES_KEYS = ["symbol", "interval"]
 BAR_KEY = ["symbol", "interval", "open_time"]
@@ -106,8 +106,3 @@ def clean_bars(bars: DataFrame, **frame_opts) -> DataFrame:
     candle body.
     """
     return clean_frame(bars, **frame_opts).home().select(*CLEAN_COLUMNS)
-
-
-def with_row_index(sf: SeriesFrame) -> SeriesFrame:
-    """Expose the series position as ``i`` for callers that need it."""
-    return sf.with_columns({"i": F.col(ROW)})

@@ -20,10 +20,6 @@ MIN_FEATURE_ROWS = 110
 SCALER_FIT_RATIO = 0.7
 
 
-def _day_bucket():
-    return time_bucket(F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")), 1024)
-
-
 def build_samples(features: DataFrame, window: int = WINDOW_SIZE, min_rows: int = MIN_FEATURE_ROWS,
                   **frame_opts) -> dict:
     """Samples plus the tables describing how they were made.

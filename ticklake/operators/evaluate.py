@@ -198,7 +198,3 @@ def degenerate_flags(long: DataFrame, keys, share: float = DEGENERATE_SHARE) ->
     deg = one_class | (up_share > share) | (up_share < F.lit(1.0) - F.lit(share))
     return agg.select(*keys, F.col("rows").cast("long").alias("rows"),
                       up_share.alias("up_share"), deg.alias("degenerate"))
-
-
-def with_splits(scores: DataFrame) -> DataFrame:
-    return purged_split(scores)

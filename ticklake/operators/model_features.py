@@ -24,8 +24,6 @@ FEATURE_COLUMNS = ["log_return_1d", "high_low_range", "close_open_return", "volu
                    "macd_pct", "macd_signal_pct", "bb_position", "bb_width", "sma_ratio_20",
                    "ema_ratio_50", "atr_pct", "adx_14", "stoch_k", "obv_change", "return_lag_5",
                    "return_lag_10", "return_lag_20", "volatility_20", "momentum_10"]
-RETURN_COLUMNS = ["log_return_1d", "high_low_range", "close_open_return", "volume_change",
-                  "return_lag_5", "return_lag_10", "return_lag_20", "momentum_10", "volatility_20"]
 RETURN_COLUMNS_ORDER = ["log_return_1d", "high_low_range", "close_open_return", "volume_change",
                         "return_lag_5", "return_lag_10", "return_lag_20", "momentum_10", "volatility_20"]
 RATIO_COLUMNS = ["rsi_14", "macd_pct", "macd_signal_pct", "bb_position", "bb_width", "sma_ratio_20",

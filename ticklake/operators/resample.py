@@ -11,9 +11,6 @@ from ticklake.operators.bars import latest_per_key
 DAILY_SOURCES = ["1d", "4h", "1h"]
 MIN_DAILY_ROWS = 100
 
-BAR_STRUCT = ["open", "high", "low", "close", "volume", "quote_volume", "trade_count",
-              "taker_buy_vol", "open_time_dt", "close_time"]
-
 
 def resample(bars: DataFrame, bucket: str = "1 day") -> DataFrame:
     """Aggregate bars per symbol and UTC bucket of open_time.

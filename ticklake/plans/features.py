@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import features as fo
 from ticklake.operators import profile as po
+from ticklake.operators.bars import clean_frame
 from ticklake.operators.series import materialize
 from ticklake.sources.tables import read_table
 
@@ -25,7 +26,8 @@ def _frame(spark, data_dir):
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar-to-bar changes, candle shape and calendar fields per cleaned bar."""
-    return _frame(spark, data_dir).home().select(*BAR_KEY, *fo.PRICE_FEATURES_ORDER)
+    frame = fo.price_features(clean_frame(read_table(spark, data_dir, "bars")))
+    return frame.home().select(*BAR_KEY, *fo.PRICE_FEATURES_ORDER)
 
 
 def dynamics_features(spark: SparkSession, data_dir: str) -> DataFrame:

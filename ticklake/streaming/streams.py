@@ -23,6 +23,8 @@ from ticklake.sources import payloads as pl
 from ticklake.sources import stores
 from ticklake.sources.tables import read_table, table_path
 
+DAY_MS = 86_400_000
+
 
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
@@ -155,49 +157,50 @@ def stream_latest_prices(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_daily_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                       bars_path: str | None = None, interval: str = "1h", delay_hours: int = 48,
                       files_per_batch: int | None = 1) -> DataFrame:
-    """Daily bars from streaming intraday bars, each emitted once when the
-    watermark (latest bar open time seen minus ``delay_hours``) passes the end
-    of its UTC day.  Bars arriving for an already emitted day are late and
-    ignored.
-
-    Each batch's rows are appended to a staging table partitioned by day; a
-    batch that moves the watermark aggregates only the days it closes
-    (latest arrival per key, as in batch resampling), reading just those day
-    partitions.
+    """Daily bars from streaming intraday bars, emitted when the watermark
+    (latest bar open time seen minus ``delay_hours``) passes the end of their
+    UTC day.  A bar that arrives for a closed day makes that day's bars be
+    emitted anew, and the latest emission of a day counts.
+
+    Each batch's rows are staged by day; a batch aggregates only the days that it
+    closes or corrects (latest arrival per key, as in batch resampling), reading
+    just those day partitions.  Days and watermark are counted in epoch
+    milliseconds, so no machine's time zone matters.
     """
-    import datetime as dt
     wd = _work_dir(spark, "daily-bars", work_dir)
     staging, marks, emitted = (os.path.join(wd, x) for x in ("staging", "watermark", "daily"))
     src = _source(spark, bars_path or table_path(data_dir, "bars"), files_per_batch)
-    src = src.where(F.col("interval") == interval).withColumn(
-        "_day", F.to_date(F.timestamp_millis("open_time")))
-    delay = dt.timedelta(hours=delay_hours)
+    src = src.where(F.col("interval") == interval).withColumn("_day", F.expr(f"int(floor(open_time / {DAY_MS}))"))
+    staged_schema = src.withColumn("batch_id", F.lit(0).cast("long")).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy("_day").parquet(staging)
-        latest = batch.agg(F.max(F.timestamp_millis("open_time")).alias("m")).first()["m"]
-        prev = None
+        batch.write.mode("overwrite").partitionBy("_day").parquet(os.path.join(staging, f"batch_id={batch_id}"))
+        staged = spark.read.schema(staged_schema).parquet(staging).where(F.col("batch_id") <= batch_id)
+        arrived = staged.where(F.col("batch_id") == batch_id)
+        latest = arrived.agg(F.max("open_time")).first()[0]
         earlier = _earlier(spark, marks, batch_id)
-        if earlier is not None:
-            prev = earlier.agg(F.max("mark")).first()[0]
-        now = prev if latest is None else max(x for x in (prev, latest - delay) if x is not None)
-        spark.createDataFrame([(now,)], "mark timestamp").write.mode("overwrite").parquet(
+        before = None if earlier is None else earlier.agg(F.max("mark")).first()[0]
+        seen = [m for m in (before, None if latest is None else latest - delay_hours * 3_600_000) if m is not None]
+        mark = max(seen, default=None)
+        spark.createDataFrame([(mark,)], "mark bigint").write.mode("overwrite").parquet(
             os.path.join(marks, f"batch_id={batch_id}"))
-        if now is None or (prev is not None and now <= prev):
+        if mark is None:
             return
-        last_day = (now - dt.timedelta(days=1)).date()
-        first_day = None if prev is None else (prev - dt.timedelta(days=1)).date() + dt.timedelta(days=1)
-        rows = spark.read.parquet(staging).where(F.col("_day") <= F.lit(last_day))
-        if first_day is not None:
-            rows = rows.where(F.col("_day") >= F.lit(first_day))
-        daily = resample(rows.drop("_day")).withColumn("day", F.col("day").cast("timestamp"))
+        rows = staged.where(F.col("_day") < mark // DAY_MS)
+        if before is not None:
+            closed = F.col("_day") < before // DAY_MS
+            corrected = arrived.where(closed).select("_day").distinct()
+            rows = rows.where(~closed).unionByName(rows.where(closed).join(corrected, "_day", "left_semi"))
+        daily = resample(rows.drop("_day", "batch_id")).withColumn("day", F.col("day").cast("timestamp"))
         daily.write.mode("overwrite").parquet(os.path.join(emitted, f"batch_id={batch_id}"))
 
     _run(src.writeStream.foreachBatch(handle), os.path.join(wd, "_checkpoint"))
     if not stores.exists(spark, emitted):
         return spark.createDataFrame([], "symbol string, day timestamp, open double, high double, low double, "
                                          "close double, volume double")
-    return spark.read.parquet(emitted).drop("batch_id")
+    daily = spark.read.parquet(emitted)
+    return daily.join(daily.groupBy("day").agg(F.max("batch_id").alias("batch_id")), ["day", "batch_id"]).select(
+        "symbol", "day", "open", "high", "low", "close", "volume")
 
 
 SIGNAL_STREAM_COLUMNS = ["symbol", "interval", "open_time", "rsi_signal", "macd_signal", "bb_signal",
