@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.operators.evaluate import split_label
+from ticklake.operators.evaluate import SPLITS, split_bounds, split_label
 from ticklake.operators.model_features import FEATURE_COLUMNS
 from ticklake.operators.series import ROW, SeriesFrame, materialize, number_rows, time_bucket
 
@@ -73,33 +73,30 @@ def build_samples(features: DataFrame, window: int = WINDOW_SIZE, min_rows: int
 
 
 def manifest(features: DataFrame, built: dict, window: int = WINDOW_SIZE) -> DataFrame:
-    """One manifest row per symbol: stage counts, dates, scaler rows, split bounds, balance."""
-    dates = features.groupBy("symbol").agg(F.min("day").alias("date_start"), F.max("day").alias("date_end"))
-    s = built["samples"]
-    bounds = s.groupBy("symbol").agg(*[
-        F.array(F.min(F.when(F.col("split") == sp, F.col("sample_idx"))),
-                F.max(F.when(F.col("split") == sp, F.col("sample_idx"))) + 1).alias(f"{sp}_range")
-        for sp in ["train", "val", "test"]],
-        *[F.struct(F.count_if((F.col("split") == sp) & (F.col("direction") == 1)).alias("up"),
-                   F.count_if((F.col("split") == sp) & (F.col("direction") == 0)).alias("down"),
-                   F.count_if(F.col("split") == sp).alias("total")).alias(f"{sp}_balance")
-          for sp in ["train", "val", "test"]])
+    """One manifest row per symbol that has samples: stage counts, dates, scaler rows, split bounds, balance."""
+    dates = features.where(F.col("direction") != -1).groupBy("symbol").agg(
+        F.min("day").alias("date_start"), F.max("day").alias("date_end"))
+    balance = built["samples"].groupBy("symbol").agg(*[
+        F.struct(F.count_if((F.col("split") == sp) & (F.col("direction") == 1)).alias("up"),
+                 F.count_if((F.col("split") == sp) & (F.col("direction") == 0)).alias("down"),
+                 F.count_if(F.col("split") == sp).alias("total")).alias(f"{sp}_balance")
+        for sp in SPLITS])
     fit = built["scaler"].groupBy("symbol").agg(F.first("fit_rows").alias("scaler_fit_rows"))
-    st = built["stages"]
-    out = st.join(dates, "symbol", "left").join(fit, "symbol", "left").join(bounds, "symbol", "left")
+    b = split_bounds(F.col("n_samples"))
+    bounds = {"train": (F.lit(0).cast("long"), b["a"]), "val": (b["a"] + b["g"], b["b"] + b["g"]),
+              "test": (b["b"] + 2 * b["g"], F.col("n_samples"))}
+    out = balance.join(built["stages"], "symbol").join(dates, "symbol").join(fit, "symbol")
     return out.select(
-        F.col("symbol").alias("ticker"), F.lit(window).alias("window_size"),
+        "symbol", F.lit(window).alias("window_size"),
         F.array(*[F.lit(c) for c in FEATURE_COLUMNS]).alias("feature_columns"),
         F.lit("direction").alias("target_column"), F.lit("close").alias("price_column"),
         F.lit(0.0015).alias("direction_threshold"),
         F.col("n_feature_rows").alias("n_days_original"), F.col("n_after_filter").alias("n_days_after_filter"),
         (F.col("n_feature_rows") - F.col("n_after_filter")).alias("dead_zone_removed"),
         "n_samples", "scaler_fit_rows", "date_start", "date_end",
-        F.create_map(*[x for sp in ["train", "val", "test"] for x in (F.lit(sp), F.col(f"{sp}_range"))])
-         .alias("split_indices"),
-        F.create_map(*[x for sp in ["train", "val", "test"] for x in (F.lit(sp), F.col(f"{sp}_balance"))])
-         .alias("class_balance"),
-        F.lit(1).alias("version"))
+        F.create_map(*[x for sp in SPLITS for x in (F.lit(sp), F.array(*bounds[sp]))]).alias("split_indices"),
+        F.create_map(*[x for sp in SPLITS for x in (F.lit(sp), F.col(f"{sp}_balance"))]).alias("class_balance"),
+        F.lit(1).alias("version"), F.current_timestamp().alias("created_at"))
 
 
 def uniform(*cols, seed: int) -> F.Column:

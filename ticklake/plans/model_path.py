@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from ticklake.functions.numeric import div
 from ticklake.operators import dataset as ds
 from ticklake.operators import model_features as mf
 from ticklake.operators.resample import daily_source
-from ticklake.operators.series import ROW, number_rows, time_bucket
+from ticklake.operators.series import ROW, materialize, number_rows, time_bucket
 from ticklake.plans.market import SELECT_SOURCE_SQL as _SOURCE
 from ticklake.plans.scores import blend as scores_blend
 from ticklake.plans.scores import split_scores
+from ticklake.session import checkpoint_dir
 from ticklake.sources.tables import read_table
 
 
@@ -75,23 +77,38 @@ def build_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ml_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write samples by split, scaler statistics and the manifest; return
-    read-back views (sequence, tabular and price) of the test split."""
-    feats = model_features(spark, data_dir)
+    """Write samples by split, scaler statistics and a manifest document per symbol.
+
+    Returns read-back views: sequence, tabular and price of the test split, and the manifest.
+    """
+    feats = materialize(model_features(spark, data_dir))
     built = ds.build_samples(feats)
-    s_path = os.path.join(out_dir, "samples")
+    s_path, m_path = os.path.join(out_dir, "samples"), os.path.join(out_dir, "manifest")
     built["samples"].write.mode("overwrite").partitionBy("split").parquet(s_path)
     built["scaler"].write.mode("overwrite").parquet(os.path.join(out_dir, "scaler"))
-    ds.manifest(feats, built).write.mode("overwrite").json(os.path.join(out_dir, "manifest"))
-    test = spark.read.parquet(s_path).where(F.col("split") == "test")
+    written = spark.read.parquet(s_path)
+    manifest = ds.manifest(feats, built | {"samples": written})
+    manifest.write.mode("overwrite").json(m_path)
+    test = written.where(F.col("split") == "test")
     return {
         "sequence": test.select("symbol", "sample_idx", "sequence", "direction"),
         "tabular": test.select("symbol", "sample_idx", "features", "direction"),
         "price": test.select("symbol", "sample_idx", "day", "close"),
-        "manifest": spark.read.json(os.path.join(out_dir, "manifest")),
+        "manifest": spark.read.schema(manifest.schema).json(m_path),
     }
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training dataset and describe it, one row per symbol, from its manifest.
+
+    Without ``out_dir`` it goes to a new folder in the session's shared folder.
+    """
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"dataset-{uuid.uuid4().hex}")
+    return write_ml_dataset(spark, data_dir, out_dir)["manifest"].select(
+        "symbol", "n_days_original", "dead_zone_removed", "n_days_after_filter", "date_start", "date_end",
+        "scaler_fit_rows", "n_samples", "split_indices", "class_balance")
+
+
 def balanced_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Class-balanced draws with replacement of each symbol's training rows."""
     train = split_scores(spark, data_dir).where(F.col("split") == "train")

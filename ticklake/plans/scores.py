@@ -101,9 +101,8 @@ def tiered_weights(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("_w")[1].alias("w_boosted"), F.col("_w")[2].alias("w_sequence"))
 
 
-def weight_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best validation F1 among the fixed weight configurations per symbol."""
-    df = split_scores(spark, data_dir)
+def search_weights(df: DataFrame) -> DataFrame:
+    """Best validation F1 among the fixed weight configurations per symbol of split scores."""
     symbols = df.select("symbol").distinct()
     val = df.where(F.col("split") == "val")
     configs = F.array(*[F.struct(F.lit(i).alias("cfg"), F.lit(w[0]).alias("wf"),
@@ -137,7 +136,8 @@ def weight_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weight_search_table(spark, data_dir)
+    """Blend weights per symbol by validation F1."""
+    return search_weights(split_scores(spark, data_dir))
 
 
 def threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +347,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights chosen on validation, then test metrics of the blend."""
-    ws = weight_search_table(spark, data_dir)
-    df = _scored(spark, data_dir)
+    df = split_scores(spark, data_dir)
+    return judge_blend(df, search_weights(df))
+
+
+def judge_blend(df: DataFrame, ws: DataFrame) -> DataFrame:
+    """Test metrics per symbol of split scores blended with the weights ``ws``."""
     test = df.where(F.col("split") == "test").join(ws, "symbol")
     test = test.withColumn("p", ev.blend_expr(F.col("w_forest"), F.col("w_boosted"), F.col("w_sequence")))
     keys = ["symbol", "w_forest", "w_boosted", "w_sequence", "val_f1"]
