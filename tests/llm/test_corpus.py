@@ -127,6 +127,33 @@ def test_lines(spark):
     assert {i: r["text"] for i, r in got.items()} == {1: f"a  B\n--\n{LONG}", 2: "--\nnew", 3: None, 4: "", None: "a b", 5: "last"}
 
 
+def edit_distance(a, b):
+    row = np.arange(len(b) + 1)
+    b = np.array(list(b))
+    for i, c in enumerate(a, 1):
+        step = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (b != c))])
+        row = np.minimum.accumulate(step - np.arange(len(step))) + np.arange(len(step))
+    return int(row[-1])
+
+
+def test_near_lines_of_all_lengths_are_found(spark):
+    # made-up lines of 5 to 30 words, each with a copy in which one word in ten, but at least one, is another
+    rng, rows, near = np.random.default_rng(8), [], []
+    for i in range(1500):
+        words = rng.choice(VOCABULARY, 5 + i % 26)
+        copy = words.copy()
+        copy[rng.choice(len(words), max(1, len(words) // 10), replace=False)] = rng.choice(VOCABULARY)
+        a, b = " ".join(words), " ".join(copy)
+        rows += [(i, a), (10_000 + i, b)]
+        if a != b and edit_distance(a, b) <= int(0.2 * max(len(a), len(b))):
+            near.append(i)
+    rows += [(20_000, "春の海はひねもすのたりのたりかなと言う人がいる"), (20_001, "春の海はひねもすのたりのたりかなと言う人もいる")]
+    got = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert len(near) > 1000 and got[20_001]["lines_removed"] == 1
+    assert np.mean([got[10_000 + i]["lines_removed"] for i in near]) > 0.95
+    assert not any(got[i]["lines_removed"] for i in range(1500))
+
+
 def test_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.01]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (7, [0.0, 1.0]),
             (8, [1.0, None]), (9, [1.0]), (10, [0.0, 5.0])]

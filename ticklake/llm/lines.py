@@ -1,52 +1,66 @@
 """Remove lines that occur before, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their words in lower case, without punctuation.  Different ones
-are near if their SimHash fingerprints differ in at most three of 64 bits and their
-texts reach the edit similarity.  A fingerprint has five blocks of bits; three
-differing bits leave two blocks equal, so lines that share a pair of blocks are all
-the candidates there are.  Fingerprints are of the longer words; lines with fewer than
-eight of them are only compared as a whole.
+Lines are equal if their words are, in lower case and without punctuation.  Different
+ones are near if their texts reach the edit similarity.  Every line has a SimHash
+fingerprint of its runs of five bytes, so scripts without spaces count as well.  Lines
+whose words differ up to the edit similarity have at most ``MAX_BITS`` different bits in
+99 of 100 cases, and ``EDGE`` of all bits at the median.  Each of many tables puts lines
+together that agree in a random choice of bits; a larger corpus takes more bits and more
+tables, so that buckets stay small and near lines still meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.llm.groups import bucket_groups
+from ticklake.llm.groups import connected
 from ticklake.llm.storage import stored
-from ticklake.llm.texts import parts, run_hashes, span_hashes, spans
+from ticklake.llm.texts import BYTE_CODES, mix, parts, run_hashes, span_hashes, spans, window_hashes
 
 SIMILARITY = 0.8
-MAX_BITS = 3
-# words of up to three bytes are in most lines of a language and tell little
-SHORT_WORD = 3
-# with fewer words, one that differs changes more than MAX_BITS bits
-MIN_WORDS = 8
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BITS = 128
+MAX_BITS = 41
+EDGE = 0.22
+RUN = 5
+# lines that share a bucket by chance, and tables that join close groups beforehand
+BUCKET = 128
+FIRST_TABLES = 8
+# rows compared at once, and rows of buckets for one task
+BLOCK = 256
+TASK_ROWS = 250_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 WORDED = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
-
-
-def fingerprints(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SimHash of each run of word hashes: every bit by majority; 0 for runs under MIN_WORDS."""
-    out, long = np.zeros(len(first) - 1, np.int64), np.flatnonzero(np.diff(first) >= MIN_WORDS)
-    if len(long):
-        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
-        bounds = np.stack([first[long], first[long + 1]], axis=1).ravel()
-        ones = np.add.reduceat(np.vstack([bits, np.zeros((1, 64), np.int32)]), bounds, axis=0)[::2]
-        out[long] = np.packbits(2 * ones > np.diff(first)[long][:, None], axis=1).view(np.int64).ravel()
+# the four bits of a number below 16, each in 16 bits of its own, to add up many at once
+LANES = np.array([sum((v >> i & 1) << 16 * i for i in range(4)) for v in range(16)], np.uint64)
+
+
+def fingerprints(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """SimHash [line, 2] of the runs of bytes of each line: every bit by majority."""
+    hashes, at = window_hashes(BYTE_CODES[LOWER[data]], first, RUN)
+    out = np.zeros((len(first) - 1, BITS // 64), np.int64)
+    starts = np.searchsorted(at, first)
+    full = np.flatnonzero(np.diff(starts))
+    if len(full):
+        # sums of 16 bits hold so many runs; longer lines are added up in pieces
+        cuts = np.union1d(starts[full], np.arange(0, len(hashes), 1 << 15))
+        pieces, half = np.searchsorted(cuts, starts[full]), np.diff(starts)[full][:, None] / 2
+        for word in range(out.shape[1]):
+            own = mix(hashes + np.uint64(word + 1))
+            sums = [np.add.reduceat(LANES[own >> np.uint64(4 * i) & np.uint64(15)], cuts).view(np.uint16).reshape(-1, 4) for i in range(16)]
+            ones = np.add.reduceat(np.hstack(sums).astype(np.int64), pieces, axis=0)
+            out[full, word] = np.packbits(ones > half, axis=1).view(np.int64).ravel()
     return out
 
 
 def line_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, position, hash and fingerprint of every line that has a word."""
+    """Text, position, hash, characters and fingerprint of every line that has a word."""
     ends = np.flatnonzero(data == 10)
     bounds = np.sort(np.concatenate([ends + 1, offsets[:-1]]))
     bounds = bounds[bounds < len(data)] if len(data) else bounds[:0]
@@ -55,26 +69,29 @@ def line_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     newlines = np.searchsorted(ends, lines)
     position = newlines - np.searchsorted(ends, offsets[:-1])[owner]
     starts, stops, _ = spans(WORDED[data], offsets)
-    first = np.searchsorted(starts, np.concatenate([lines, [len(data)]]))
+    limits = np.concatenate([lines, [len(data)]])
+    first = np.searchsorted(starts, limits)
     full = np.diff(first) > 0
-    first = np.concatenate([first[:-1][full], first[-1:]])
     words = span_hashes(LOWER[data], starts, stops)
-    keys = run_hashes(words, first[:-1], first[1:]).view(np.int64)
-    telling = stops - starts > SHORT_WORD
-    return owner[full], position[full], keys, fingerprints(words[telling], np.concatenate([[0], np.cumsum(telling)])[first])
+    keys = run_hashes(words, first[:-1][full], first[1:][full]).view(np.int64)
+    inside = data != 10
+    begins = np.concatenate([[0], np.cumsum(inside & (data & 0xC0 != 0x80))])[limits]
+    marks = fingerprints(data[inside], np.concatenate([[0], np.cumsum(inside)])[limits])
+    return owner[full], position[full], keys, np.diff(begins)[full], marks[full]
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """doc_id, at, key, print of all lines with words."""
+    """doc_id, at, key, size and fingerprint (low, high) of all lines with words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in parts(batch.column("text")):
-                owner, position, key, mark = line_keys(data, offsets)
+                owner, position, key, size, mark = line_keys(data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner + row)), pa.array(position, pa.int64()),
-                                                  pa.array(key), pa.array(mark)], names=["doc_id", "at", "key", "print"])
+                                                  pa.array(key), pa.array(size, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1])],
+                                                 names=["doc_id", "at", "key", "size", "low", "high"])
 
-    return docs.mapInArrow(read, "doc_id long, at long, key long, print long")
+    return docs.mapInArrow(read, "doc_id long, at long, key long, size long, low long, high long")
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -90,22 +107,102 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(places, "doc_id").select("text", "places").mapInArrow(pick, "key long, line string")
 
 
+def tables(n_lines: int) -> list[np.ndarray]:
+    """The bits of each table: enough tables for 95% of the pairs that differ in EDGE of all bits."""
+    size = max(0, round(log2(max(n_lines, 1) / BUCKET)))
+    return [np.random.default_rng(turn).permutation(BITS)[:size] for turn in range(ceil(3 / (1 - EDGE) ** size))]
+
+
+def close_pairs(bucket: np.ndarray, node: np.ndarray, root: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray,
+                one_each: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs (a > b) of lines in one bucket, not yet in one group, that can be near; rows are in order of buckets.
+
+    With ``one_each`` a line is only paired with the next one that can be near.
+    """
+    # of signed numbers, the bits of the absolute value would be counted
+    low, high, found = low.view(np.uint64), high.view(np.uint64), []
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]])
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        for i in range(start, end - 1, BLOCK):
+            own = slice(i, min(i + BLOCK, end))
+            bits = np.bitwise_count(low[own, None] ^ low[None, i:end]) + np.bitwise_count(high[own, None] ^ high[None, i:end])
+            left, right = np.divmod(np.flatnonzero(bits <= MAX_BITS), end - i)
+            left, right = left[right > left] + i, right[right > left] + i
+            near = ((root[left] != root[right])
+                    & (np.minimum(size[left], size[right]) >= SIMILARITY * np.maximum(size[left], size[right]) - 1))
+            left, right = left[near], right[near]
+            if one_each:
+                left, at = np.unique(left, return_index=True)
+                right = right[at]
+            found.append((node[left], node[right]))
+        if end == len(bucket) or len(found) >= BLOCK:
+            a, b = (np.concatenate([pair[side] for pair in found]) for side in (0, 1)) if found else (node[:0], node[:0])
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+            found = []
+
+
+def _candidates(lines: DataFrame, n_lines: int, chosen: list[np.ndarray], one_each: bool) -> DataFrame:
+    """Pairs (a, b) of lines (key, root, size, low, high) that share a bucket of a table and can be near."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                marks = np.stack([batch.column("low").to_numpy(), batch.column("high").to_numpy()], axis=1)
+                bits = np.unpackbits(marks.view(np.uint8), axis=1)
+                for turn, own in enumerate(chosen):
+                    code = bits[:, own].astype(np.int64) @ (1 << np.arange(len(own))) + (turn << 40)
+                    yield pa.RecordBatch.from_arrays([pa.array(code), *batch.columns], names=["bucket", *batch.schema.names])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = [c.to_numpy() for c in batch.columns]
+                rows = rows if rest is None else [np.concatenate(both) for both in zip(rest, rows, strict=True)]
+                # the last bucket may go on in the next batch
+                last = int(np.searchsorted(rows[0], rows[0][-1]))
+                yield from close_pairs(*(c[:last] for c in rows), one_each)
+                rest = [c[last:] for c in rows]
+        if rest is not None:
+            yield from close_pairs(*rest, one_each)
+
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, n_lines * len(chosen) // TASK_ROWS)
+    columns = "key long, root long, size long, low long, high long"
+    return (lines.select("key", "root", "size", "low", "high").mapInArrow(deal, f"bucket long, {columns}").repartition(tasks, "bucket")
+            .sortWithinPartitions("bucket").mapInArrow(compare, "a long, b long").distinct())
+
+
 def _similar_lines(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of keys whose fingerprints and texts are near."""
-    left = lines.select(F.col("key").alias("a"), F.col("print").alias("print_a"))
-    right = lines.select(F.col("key").alias("b"), F.col("print").alias("print_b"))
-    near = stored(pairs.join(left, "a").join(right, "b").where(F.bit_count(F.col("print_a").bitwiseXOR(F.col("print_b"))) <= MAX_BITS)
-                  .select("a", "b"), "near-lines")
+    """The pairs of keys whose texts are near."""
+    near = stored(pairs, "near-lines")
     keys = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = stored(_line_texts(docs, lines.join(keys, "key").select("key", "first.doc_id", "first.at")), "line-texts")
     left = texts.select(F.col("key").alias("a"), F.col("line").alias("line_a"))
     right = texts.select(F.col("key").alias("b"), F.col("line").alias("line_b"))
     # the time grows with the edits allowed, and most pairs have few: ask for a tenth of them first
     edits = F.expr(f"int({1 - SIMILARITY:.6f} * greatest(length(line_a), length(line_b)))")
-    near = near.join(left, "a").join(right, "b").withColumn("edits", edits)
+    # few bytes can take long here, so the number of tasks is given
+    tasks = 4 * near.sparkSession.sparkContext.defaultParallelism
+    near = near.join(left, "a").repartition(tasks, "b").join(right, "b").withColumn("edits", edits)
     return near.where("levenshtein(line_a, line_b, int(edits / 10)) >= 0 or levenshtein(line_a, line_b, edits) >= 0").select("a", "b")
 
 
+def near_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Groups of near lines: node (the key of a line), root.
+
+    Lines of large groups are first linked to one other line each; after that only lines
+    of different groups are compared.
+    """
+    n_lines = lines.count()
+    chosen = tables(n_lines)
+    marks = lines.select("key", "first.size", "first.low", "first.high")
+    links = stored(_similar_lines(_candidates(marks.withColumn("root", F.col("key")), n_lines, chosen[:FIRST_TABLES], True), lines, docs), "links")
+    roots = connected(links)
+    marks = marks.join(roots, marks["key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "key"))
+    more = _similar_lines(_candidates(marks, n_lines, chosen, False), lines, docs)
+    return connected(links.union(more))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, texts without repeated lines, and ``lines_removed``.
 
@@ -116,12 +213,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(_occurrences(texts), "lines")
-    lines = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.first("print").alias("print"),
-                                            F.count("*").alias("n")), "different-lines")
-    blocks = [F.shiftrightunsigned("print", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in BLOCKS]
-    pairs = [F.xxhash64(F.lit(i), a, b) for i, (a, b) in enumerate(combinations(blocks, 2))]
-    buckets = lines.where("print != 0").select(F.col("key").alias("node"), F.explode(F.array(*pairs)).alias("bucket"))
-    groups = bucket_groups(buckets, lambda p: _similar_lines(p, lines, texts))
+    lines = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "at", "size", "low", "high")).alias("first"), F.count("*").alias("n")),
+                   "different-lines")
+    groups = near_lines(lines, texts)
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").withColumn("root", F.coalesce("root", "key"))
     best = grouped.where("node is not null").groupBy(F.col("root").alias("_root")).agg(F.min("first").alias("best"))
     again = (grouped.join(best, F.col("root") == F.col("_root"), "left").where("n > 1 or node is not null")
