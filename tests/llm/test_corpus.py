@@ -162,6 +162,17 @@ def test_vectors(spark):
     assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (1, 7), 8: (0, 8), 9: (0, 9), 10: (1, 7)}
 
 
+def test_tight_clusters_that_are_near_each_other_are_linked(spark):
+    # two clusters of 30 vectors with a cosine of about 0.965 between them
+    rng = np.random.default_rng(3)
+    centres = np.eye(16)[0], np.array([0.965, np.sqrt(1 - 0.965**2), *[0] * 14])
+    x = np.concatenate([c + rng.normal(0, 0.002, (30, 16)) for c in centres])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (unit @ unit.T).min() > 0.95
+    got = near_vectors.near_vectors(spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>"))
+    assert {(r["n_links"], r["component_id"]) for r in got.collect()} == {(59, 0)}
+
+
 def test_passages(docs):
     first, want = {}, {}
     for i, text in enumerate(TEXTS):

@@ -3,8 +3,9 @@
 Each vector keeps a short list of neighbours.  The lists begin with vectors that lie
 next to each other when sorted by the signs of random projections, and improve by
 comparing the neighbours of each vector with one another.  Neighbours at or above the
-threshold are links, and links form groups.  A list that links fill is too short for
-its group: it grows to the whole group, which is compared block by block.  A sample
+threshold are links, and links form groups.  A tight group fills the lists of its
+members, so each vector also keeps its best neighbours outside its group, and rounds go
+on while these join groups.  Links within a group are counted block by block.  A sample
 held against all vectors measures the recall, and more rounds follow while links are
 missing.
 """
@@ -56,12 +57,15 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
                   .select("node", "embedding", "copies").mapInArrow(normalise, "node long, unit binary, copies long"), "vectors")
 
 
-def _pairs(nodes: np.ndarray, cosine: np.ndarray, keep: int) -> pa.RecordBatch:
-    """The best ``keep`` partners of each row of a square cosine matrix, both ways."""
+def _pairs(nodes: np.ndarray, roots: np.ndarray, cosine: np.ndarray, keep: int) -> pa.RecordBatch:
+    """The best ``keep`` partners of each row of a square cosine matrix, and as many of other groups, both ways."""
     cosine = np.where(nodes[:, None] == nodes[None, :], -2, cosine)
     keep = min(keep, len(nodes) - 1)
-    at = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep]
-    a, b, c = np.repeat(nodes, keep), nodes[at].ravel(), np.take_along_axis(cosine, at, 1).ravel()
+    found = []
+    for own in (cosine, np.where(roots[:, None] == roots[None, :], -2, cosine)):
+        at = np.argpartition(-own, keep - 1, axis=1)[:, :keep]
+        found.append((np.repeat(nodes, keep), nodes[at].ravel(), np.take_along_axis(own, at, 1).ravel()))
+    a, b, c = (np.concatenate(both) for both in zip(*found, strict=True))
     real = c > -2
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate([a[real], b[real]])), pa.array(np.concatenate([b[real], a[real]])),
                                        pa.array(np.concatenate([c[real], c[real]]))], names=["a", "b", "cosine"])
@@ -78,30 +82,33 @@ def first_neighbours(units: DataFrame, seed: int) -> DataFrame:
                     planes = np.random.default_rng([seed, turn]).standard_normal((x.shape[1], 64))
                     code = np.packbits(x @ planes > 0, axis=1).view(">i8").ravel().astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), turn), pa.int64()), pa.array(code), batch.column("node"),
-                                                      batch.column("unit")], names=["turn", "code", "node", "unit"])
+                                                      batch.column("root"), batch.column("unit")], names=["turn", "code", "node", "root", "unit"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, units_ = np.zeros(0, np.int64), None
+        nodes, roots, units_ = np.zeros(0, np.int64), np.zeros(0, np.int64), None
         for batch in batches:
             if not batch.num_rows:
                 continue
             nodes = np.concatenate([nodes, batch.column("node").to_numpy()])
+            roots = np.concatenate([roots, batch.column("root").to_numpy()])
             units_ = matrix(batch.column("unit")) if units_ is None else np.vstack([units_, matrix(batch.column("unit"))])
             for i in range(0, len(nodes), 4 * REACH):
                 own = slice(i, i + 5 * REACH)
                 if len(nodes[own]) > 1:
-                    yield _pairs(nodes[own], units_[own] @ units_[own].T, NEIGHBOURS)
-            nodes, units_ = nodes[-REACH:], units_[-REACH:]
+                    yield _pairs(nodes[own], roots[own], units_[own] @ units_[own].T, NEIGHBOURS)
+            nodes, roots, units_ = nodes[-REACH:], roots[-REACH:], units_[-REACH:]
 
-    return (units.mapInArrow(project, "turn long, code long, node long, unit binary").repartitionByRange("turn", "code", "node")
+    return (units.mapInArrow(project, "turn long, code long, node long, root long, unit binary").repartitionByRange("turn", "code", "node")
             .sortWithinPartitions("turn", "code", "node").mapInArrow(compare, "a long, b long, cosine double"))
 
 
-def nearest(pairs: DataFrame) -> DataFrame:
-    """The best neighbours of each node."""
-    rank = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
+def nearest(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """The best neighbours of each node in its group, and the best outside: a, b, cosine, outside."""
     best = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return best.withColumn("n", F.row_number().over(rank)).where(F.col("n") <= NEIGHBOURS).drop("n")
+    roots = units.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+    best = best.join(roots, "a").join(roots.toDF("b", "root_b"), "b").withColumn("outside", F.col("root_a") != F.col("root_b"))
+    rank = Window.partitionBy("a", "outside").orderBy(F.desc("cosine"), "b")
+    return best.withColumn("n", F.row_number().over(rank)).where(F.col("n") <= NEIGHBOURS).select("a", "b", "cosine", "outside")
 
 
 def meet_neighbours(lists: DataFrame, units: DataFrame) -> DataFrame:
@@ -116,9 +123,9 @@ def meet_neighbours(lists: DataFrame, units: DataFrame) -> DataFrame:
         if table.num_rows < 2:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "cosine": pa.array([], pa.float64())})
         x = matrix(table.column("unit"))
-        return pa.Table.from_batches([_pairs(table.column("node").to_numpy(), x @ x.T, 2)])
+        return pa.Table.from_batches([_pairs(table.column("node").to_numpy(), table.column("root").to_numpy(), x @ x.T, 2)])
 
-    return around.select("centre", "part", "node", "unit").groupBy("centre", "part").applyInArrow(meet, "a long, b long, cosine double")
+    return around.select("centre", "part", "node", "root", "unit").groupBy("centre", "part").applyInArrow(meet, "a long, b long, cosine double")
 
 
 def count_links(groups: DataFrame, units: DataFrame) -> DataFrame:
@@ -171,17 +178,26 @@ def near_vectors(vectors: DataFrame, recall: float = 0.995, rounds: int = 5) ->
     Vectors link at a cosine of 0.95 or more; equal vectors always do.  ``component_id`` is
     the smallest vec_id of the group and ``kept`` marks that vector.  A vector that is null
     or zero, holds a null or non-finite number, or is not as long as most are, has no link.  Neighbour
-    rounds go on until a sample shows the wanted recall, or ``rounds`` are done.
+    rounds go on while they join groups, and until a sample shows the wanted recall or
+    ``rounds`` are done.
     """
     units = unit_vectors(vectors)
-    lists = None
-    for turn in range(rounds):
-        fresh = first_neighbours(units, turn)
-        lists = stored(nearest(fresh if lists is None else fresh.union(lists)), "neighbours")
-        lists = stored(nearest(lists.union(meet_neighbours(lists, units))), "neighbours")
-        groups = stored(connected(lists.where(F.col("cosine") >= THRESHOLD)), "vector-groups")
+    rooted, lists, turn = units.withColumn("root", F.col("node")), None, 0
+    while True:
+        fresh = first_neighbours(rooted, turn)
+        lists = stored(nearest(fresh if lists is None else fresh.union(lists.drop("outside")), rooted), "neighbours")
+        lists = stored(nearest(lists.drop("outside").union(meet_neighbours(lists, rooted)), rooted), "neighbours")
+        near = lists.where(F.col("cosine") >= THRESHOLD)
+        joins = not near.where("outside").isEmpty()
+        # links that a list has no more room for still hold
+        groups = stored(connected(near.select("a", "b").union(rooted.select("node", "root"))), "vector-groups")
+        rooted = stored(units.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "vectors")
+        turn += 1
+        if joins:
+            continue
         links = stored(count_links(groups, units), "vector-links")
-        if missing_share(units, links) <= 1 - recall:
+        missing = missing_share(rooted, links)
+        if missing <= 1 - recall or turn >= rounds:
             break
     # equal vectors share a node
     copies = vectors.join(vectors.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("_node")), "embedding").select("vec_id", "_node")
