@@ -173,6 +173,15 @@ def test_tight_clusters_that_are_near_each_other_are_linked(spark):
     assert {(r["n_links"], r["component_id"]) for r in got.collect()} == {(59, 0)}
 
 
+def test_missing_links_of_small_groups_count(spark):
+    # one group of 40 with all its links, and 10 pairs without theirs
+    rows = [(i, np.eye(12)[0].tobytes(), 1, 0) for i in range(40)]
+    rows += [(100 + i, np.eye(12)[1 + i // 2].tobytes(), 1, 100 + i) for i in range(20)]
+    units = spark.createDataFrame(rows, "node long, unit binary, copies long, root long")
+    links = spark.createDataFrame([(i, 39) for i in range(40)], "node long, links long")
+    assert near_vectors.missing_share(units, links) == pytest.approx(1 / 3)
+
+
 def test_passages(docs):
     first, want = {}, {}
     for i, text in enumerate(TEXTS):

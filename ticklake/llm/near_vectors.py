@@ -12,6 +12,7 @@ missing.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,8 +151,14 @@ def count_links(groups: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def missing_share(units: DataFrame, links: DataFrame, sample: int = 2000) -> float:
-    """Share of the links of ``sample`` vectors, compared with all others, that ``links`` lacks."""
-    asked = units.orderBy(F.xxhash64("node")).limit(sample).select("node", "unit").collect()
+    """Mean share of its links that a vector lacks in ``links``, over sampled vectors that have any.
+
+    Half of the ``sample`` vectors are of different groups, so that a large group does not
+    hide the small ones; each is compared with all others.
+    """
+    each = units.groupBy("root").agg(F.min_by("node", F.xxhash64("node")).alias("node")).select("node")
+    chosen = [nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(sample // 2) for nodes in (each, units.select("node"))]
+    asked = units.join(chosen[0].union(chosen[1]).distinct(), "node").select("node", "unit").collect()
     if not asked:
         return 0.0
     nodes = np.array([r["node"] for r in asked])
@@ -168,8 +175,8 @@ def missing_share(units: DataFrame, links: DataFrame, sample: int = 2000) -> flo
         yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(total)], names=["node", "real"])
 
     real = units.mapInArrow(compare, "node long, real long").groupBy("node").agg(F.sum("real").alias("real"))
-    found = real.join(links, "node", "left").agg(F.sum("real"), F.sum(F.coalesce("links", F.lit(0)))).first()
-    return 1 - found[1] / found[0] if found[0] else 0.0
+    share = real.where("real > 0").join(links, "node", "left").agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("real"))).first()[0]
+    return 0.0 if share is None else 1 - share
 
 
 def near_vectors(vectors: DataFrame, recall: float = 0.995, rounds: int = 5) -> DataFrame:
@@ -179,7 +186,7 @@ def near_vectors(vectors: DataFrame, recall: float = 0.995, rounds: int = 5) ->
     the smallest vec_id of the group and ``kept`` marks that vector.  A vector that is null
     or zero, holds a null or non-finite number, or is not as long as most are, has no link.  Neighbour
     rounds go on while they join groups, and until a sample shows the wanted recall or
-    ``rounds`` are done.
+    ``rounds`` are done; a recall that stays below it is reported as a warning.
     """
     units = unit_vectors(vectors)
     rooted, lists, turn = units.withColumn("root", F.col("node")), None, 0
@@ -199,6 +206,8 @@ def near_vectors(vectors: DataFrame, recall: float = 0.995, rounds: int = 5) ->
         missing = missing_share(rooted, links)
         if missing <= 1 - recall or turn >= rounds:
             break
+    if missing > 1 - recall:
+        warnings.warn(f"{missing:.2%} of the links are missing after {turn} rounds", stacklevel=2)
     # equal vectors share a node
     copies = vectors.join(vectors.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("_node")), "embedding").select("vec_id", "_node")
     known = units.join(groups, "node", "left").join(links, "node", "left")
