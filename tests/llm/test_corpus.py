@@ -101,6 +101,15 @@ def test_languages(spark):
     assert [got[i]["lang_pred"] for i in (100, 101, 102)] == ["und", "und", "a"]
 
 
+def test_a_short_sample_leaves_the_other_languages_alone():
+    groups = {name: VOCABULARY[300 * i:300 * i + 300] for i, name in enumerate("abc")}
+    samples = {name: [" ".join(RNG.choice(words, 3000))] for name, words in groups.items()}
+    texts = [(name, " ".join(RNG.choice(words, 60))) for name, words in groups.items() for _ in range(50)]
+    for letters in (5, 40):
+        model = languages.fit(samples | {"rare": [" ".join(VOCABULARY[2000:2020])[:letters]]}, 20_000)
+        assert model.predict([text for _, text in texts])[0] == [name for name, _ in texts]
+
+
 def test_automaton_has_all_substrings():
     codes = np.array([0, 1, 1, 0, 1, 0, 0, 1])
     table = languages.suffix_automaton(codes)

@@ -3,7 +3,8 @@
 A suffix automaton holds all substrings of a sample of each language's labelled
 text.  A new text is cut into pieces of about a hundred characters, and each piece is
 parsed against each automaton into longest matches: the fewer phrases it takes, the
-closer it is to that language.  All automata share one transition table, and the
+closer it is to that language.  A phrase counts for the bits that name its place in the
+sample, so samples may differ in length.  All automata share one transition table, and the
 pieces of many texts are parsed side by side, one character step at a time.
 """
 
@@ -92,12 +93,13 @@ def is_letter(points: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Languages, their joint transition table with one start state each, and the alphabet."""
+    """Languages, their joint transition table with one start state each, the alphabet, and the bits of a phrase."""
 
     languages: list[str]
     table: np.ndarray
     starts: np.ndarray
     alphabet: np.ndarray
+    bits: np.ndarray
 
     def symbols(self, points: np.ndarray) -> np.ndarray:
         """Alphabet positions; characters that no sample has share the last one."""
@@ -123,7 +125,7 @@ class Model:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of most of each text, and the share of the text that is closest to it.
 
-        Every piece counts for the language that needs the fewest phrases for it, so a
+        Every piece counts for the language that needs the fewest bits for it, so a
         quoted passage in another language does not decide.
         """
         points, offsets = characters(texts)
@@ -137,7 +139,7 @@ class Model:
         length = offsets[owner] + (order + 1) * sizes[owner] // np.maximum(pieces[owner], 1) - begin
         longest = np.argsort(-length, kind="stable")
         owner, length = owner[longest], length[longest]
-        best = self.phrases(self.symbols(points), begin[longest], length).argmin(axis=0)
+        best = (self.phrases(self.symbols(points), begin[longest], length) * self.bits[:, None]).argmin(axis=0)
         won = np.zeros((len(texts), len(self.languages)))
         np.add.at(won, (owner, best), length)
         names = [self.languages[i] if n else UNKNOWN for i, n in zip(won.argmax(axis=1), sizes, strict=True)]
@@ -145,17 +147,17 @@ class Model:
 
 
 def fit(samples: dict[str, list[str]], sample_chars: int) -> Model:
-    """One automaton per language over equally long samples."""
+    """One automaton per language over up to ``sample_chars`` characters."""
     joined = {}
     for name in sorted(samples):
         points, _ = characters([" ".join(samples[name])])
         if len(points):
             joined[name] = points[:sample_chars]
-    size = min((len(p) for p in joined.values()), default=0)
-    joined = {k: p[:max(size, 1)] for k, p in joined.items()}
     values, counts = np.unique(np.concatenate([*joined.values(), np.zeros(0, np.uint32)]), return_counts=True)
     alphabet = np.sort(values[np.argsort(-counts, kind="stable")[:SYMBOLS - 1]])
-    model = Model(list(joined), np.zeros((0, SYMBOLS), np.int32), np.zeros(0, np.int32), alphabet)
+    # a phrase begins at a place of the sample or is a character that the sample lacks
+    bits = np.log2([len(p) + len(alphabet) for p in joined.values()])
+    model = Model(list(joined), np.zeros((0, SYMBOLS), np.int32), np.zeros(0, np.int32), alphabet, bits)
     tables, starts, at = [], [], 0
     for points in joined.values():
         table = suffix_automaton(model.symbols(points))
@@ -171,7 +173,7 @@ def learn_languages(docs: DataFrame, train: Column, sample_docs: int = 200, samp
     """Fit on labelled rows where ``train`` holds.
 
     Per language the sample is the ``sample_docs`` rows of the smallest id hashes, up to
-    ``sample_chars`` characters, as many for each language; this bounds what comes to the driver.
+    ``sample_chars`` characters; this bounds what comes to the driver.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where(train & F.col("lang").isNotNull()).select("doc_id", "lang")
