@@ -1,11 +1,10 @@
 """Remove passages that a document with a smaller id has as well.
 
-Fixed-length prefixes of all suffixes are put in order by a difference cover modulo 3.
-Suffixes at positions 1 and 2 modulo 3 are sampled: the triple of 8-byte words that
-begins one is sorted and gets a name, its rank.  Names of triples stand for 24 bytes,
-so two names and two bytes give the order of 50-byte prefixes.  The remaining
-suffixes follow from a byte or two and the names behind them, and in the same way
-suffixes of different residues are merged.  Equal prefixes are then neighbours.
+Equal 50-byte strings are found by names of a difference cover modulo 3.  Suffixes at
+positions 1 and 2 modulo 3 are sampled: the triple of 8-byte words that begins one gets a
+name, which stands for 24 bytes.  Two names and two bytes thus stand for 50 bytes, also
+for those that begin one or two bytes before a sampled suffix.  Strings with equal names
+and bytes are grouped; the suffixes are not merged into one order, as only equality counts.
 
 A name that only one document has cannot be part of a shared passage; its suffixes
 leave before the second round.  All keys are spread over all tasks, and what many
