@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.llm.centroids import cluster_vectors
+from ticklake.llm.infilling import fill_in_middle, restored
 from ticklake.llm.languages import identify_languages, learn_languages
 from ticklake.llm.lines import drop_repeated_lines
 from ticklake.llm.mixing import mix_sources
 from ticklake.llm.near_documents import near_duplicates
 from ticklake.llm.near_vectors import near_vectors
 from ticklake.llm.passages import drop_shared_passages
+from ticklake.llm.personal_data import KINDS, find_personal_data, sampled_field
 from ticklake.llm.pieces import encode_pieces
 from ticklake.llm.quality import judge_documents
 from ticklake.llm.sharding import shard_documents
@@ -93,3 +96,27 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages that earlier ones have."""
     return drop_shared_passages(read_documents(spark, data_dir)).drop("kept")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored again as a check."""
+    digest = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return restored(fill_in_middle(read_documents(spark, data_dir))).select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digest)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with the nearest of 40 centroids after five rounds."""
+    return cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the full forms by kind, and all spans as text."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, sampled_field(docs))
+    full = F.filter("spans", lambda s: s["pattern"])
+    counts = [F.size(F.filter(full, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(written(full).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
