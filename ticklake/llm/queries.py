@@ -114,7 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     found = find_personal_data(docs, sampled_field(docs))
     full = F.filter("spans", lambda s: s["pattern"])
-    counts = [F.size(F.filter(full, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.expr(f"size(filter(spans, s -> s.pattern and s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in KINDS]
 
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
