@@ -103,42 +103,6 @@ def test_latest_price_stream_equals_batch(spark, sf01):
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
 
 
-def test_signal_stream_one_batch_equals_batch_and_restart_is_stable(spark, sf001):
-    from ticklake.operators.signals import signal_rows
-    tmp = tempfile.mkdtemp(prefix="sstream-")
-    src = os.path.join(sf001, "bars.parquet")
-    keys = ["symbol", "interval", "open_time"]
-    cols = list(streams.SIGNAL_STREAM_COLUMNS)
-
-    # All bars in one batch: the stream emits exactly the batch signals.
-    whole = os.path.join(tmp, "whole")
-    os.makedirs(whole)
-    shutil.copyfile(src, os.path.join(whole, "bars.parquet"))
-    one = streams.stream_signals(spark, sf001, work_dir=os.path.join(tmp, "w1"), bars_path=whole,
-                                 files_per_batch=None)
-    batch = signal_rows(spark.read.parquet(src)).select(
-        *keys, "rsi_signal", F.col("macd_signal_vote").alias("macd_signal"), "bb_signal", "ma_signal",
-        "combined", "strength", "close", "rsi_14", "macd_line", "ema_20").select(*cols)
-    assert one.exceptAll(batch).count() == 0 and batch.exceptAll(one).count() == 0
-
-    # Bars in arrival order over four batches, with a restart after two: each
-    # bar is emitted at most once, and the restart changes nothing.
-    landed = _split(src, os.path.join(tmp, "all"), 4)
-    files = sorted(os.listdir(landed))
-    landing = os.path.join(tmp, "landing")
-    os.makedirs(landing)
-    for f in files[:2]:
-        os.link(os.path.join(landed, f), os.path.join(landing, f))
-    work = os.path.join(tmp, "w2")
-    streams.stream_signals(spark, sf001, work_dir=work, bars_path=landing)
-    for f in files[2:]:
-        os.link(os.path.join(landed, f), os.path.join(landing, f))
-    restarted = streams.stream_signals(spark, sf001, work_dir=work, bars_path=landing)
-    straight = streams.stream_signals(spark, sf001, work_dir=os.path.join(tmp, "w3"), bars_path=landed)
-    assert restarted.count() == restarted.select(*keys).distinct().count() > 0
-    assert restarted.exceptAll(straight).count() == 0 and straight.exceptAll(restarted).count() == 0
-
-
 def test_daily_stream_corrects_closed_days(spark):
     hour, day = 3_600_000, 86_400_000
     schema = "symbol string, interval string, open_time long, open double, high double, low double, close double, volume double, ingest_seq long"

@@ -24,6 +24,11 @@ exchange.  Carry tables are small (rows / chunk) and are joined back on the same
 keys, so adaptive execution broadcasts them after measuring their size, or
 plans a join that keeps the frame's partitioning.
 
+A frame with a column ``_state`` continues from stored values.  ``_state`` is a struct with
+one field per carried quantity, present on the last row that is already known; ``_past``
+marks the rows before it, which are there for bounded windows only.  Such a frame also
+gets, for every carry, ``_next_<name>``: the value to store for continuing after that row.
+
 Validity rules: bounded windows and lags applied to raw columns may reach back
 ``trust`` rows; carried results are exact on rows at frame position
 ``>= lookback - trust`` (all home rows) and lags or windows applied to them may
@@ -33,7 +38,7 @@ reach back ``lookback - trust`` rows.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +46,8 @@ from pyspark.sql import functions as F
 ROW = "_i"
 CHUNK = "_chunk"
 GHOST = "_ghost"
+STATE = "_state"
+PAST = "_past"
 
 DEFAULT_CHUNK = 1024
 DEFAULT_LOOKBACK = 96
@@ -303,10 +310,23 @@ class SeriesFrame:
             carries += [F.col(f"_carry_{s.name}") for s in firsts]
         return out.select(*keys, CHUNK, *carries)
 
+    def _continued(self, s: Carry) -> Carry:
+        """The carry with its stored value as the first term, where ``_state`` has it."""
+        if s.name not in self.df.schema[STATE].dataType.fieldNames():
+            return s
+        known = F.col(STATE)[s.name]
+        x = (F.when(F.col(PAST), F.lit(0.0) if s.kind in ("sum", "ewm") else F.lit(None))
+              .when(F.col(STATE).isNotNull(), known / F.lit(float(s.alpha)) if s.kind == "ewm" else known)
+              .otherwise(s.x))
+        return replace(s, x=x)
+
     def carry(self, specs: list[Carry]) -> "SeriesFrame":
         """Add one column per spec with its exact running value on home rows."""
         keys = self.keys
         df = self.df
+        continues = STATE in df.columns
+        if continues:
+            specs = [self._continued(s) for s in specs]
         chunk = F.col(CHUNK)
         start = self._carry_start(chunk)
         next_start = self._carry_start(chunk + 1)
@@ -366,6 +386,9 @@ class SeriesFrame:
                 d = 1.0 - float(s.alpha)
                 e = (F.col(ROW) - start + 1).cast("double")
                 results[s.name] = F.col(loc) + F.pow(F.lit(d), e) * F.col(cname)
+        if continues:
+            results |= {f"_next_{s.name}": F.coalesce(s.x, results[s.name]) if s.kind == "last_before" else results[s.name]
+                        for s in specs}
         df = df.withColumns(results)
         drop = [c for c in df.columns if c.startswith("_loc_") or c.startswith("_carry_")]
         return SeriesFrame(df.drop(*drop), keys, self.chunk, self.lookback, self.trust, self.group)

@@ -201,53 +201,3 @@ def stream_daily_bars(spark: SparkSession, data_dir: str, work_dir: str | None =
     daily = spark.read.parquet(emitted)
     return daily.join(daily.groupBy("day").agg(F.max("batch_id").alias("batch_id")), ["day", "batch_id"]).select(
         "symbol", "day", "open", "high", "low", "close", "volume")
-
-
-SIGNAL_STREAM_COLUMNS = ["symbol", "interval", "open_time", "rsi_signal", "macd_signal", "bb_signal",
-                         "ma_signal", "combined", "strength", "close", "rsi_14", "macd_line", "ema_20"]
-SIGNAL_STREAM_SCHEMA = ("symbol string, interval string, open_time bigint, rsi_signal string, "
-                        "macd_signal string, bb_signal string, ma_signal string, combined string, "
-                        "strength double, close double, rsi_14 double, macd_line double, ema_20 double")
-
-
-def stream_signals(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                   bars_path: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
-    """Rule signals for newly arriving bars, with per-series progress kept
-    across batches and restarts.
-
-    Each batch appends its bars to a history store.  Series touched by the
-    batch are recomputed from their stored history (cleaning, indicators and
-    signals are history-dependent), and rows are emitted only for bars opening
-    after the last bar already processed for that series; a bar arriving at or
-    before that point is late and emits nothing (a batch refresh repairs it).
-    """
-    from ticklake.operators.signals import signal_rows
-    wd = _work_dir(spark, "signals", work_dir)
-    history, progress, emitted = (os.path.join(wd, x) for x in ("history", "progress", "signals"))
-    src = _source(spark, bars_path or table_path(data_dir, "bars"), files_per_batch)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(history, f"batch_id={batch_id}"))
-        touched = batch.select("symbol", "interval").distinct()
-        hist = spark.read.parquet(history).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        hist = hist.join(touched, ["symbol", "interval"], "left_semi")
-        done = _earlier(spark, progress, batch_id)
-        sig = signal_rows(hist).select(
-            "symbol", "interval", "open_time", "rsi_signal", F.col("macd_signal_vote").alias("macd_signal"),
-            "bb_signal", "ma_signal", "combined", "strength", "close", "rsi_14", "macd_line", "ema_20")
-        new_keys = batch.select("symbol", "interval", "open_time").distinct()
-        sig = sig.join(new_keys, ["symbol", "interval", "open_time"], "left_semi")
-        if done is not None:
-            last = done.groupBy("symbol", "interval").agg(F.max("last_open_time").alias("_last"))
-            sig = sig.join(last, ["symbol", "interval"], "left").where(
-                F.col("_last").isNull() | (F.col("open_time") > F.col("_last"))).drop("_last")
-        out = os.path.join(emitted, f"batch_id={batch_id}")
-        sig.write.mode("overwrite").parquet(out)
-        spark.read.parquet(out).groupBy("symbol", "interval").agg(
-            F.max("open_time").alias("last_open_time")).write.mode("overwrite").parquet(
-            os.path.join(progress, f"batch_id={batch_id}"))
-
-    _run(src.writeStream.foreachBatch(handle), os.path.join(wd, "_checkpoint"))
-    if not stores.exists(spark, emitted):
-        return spark.createDataFrame([], SIGNAL_STREAM_SCHEMA)
-    return spark.read.parquet(emitted).drop("batch_id").select(*SIGNAL_STREAM_COLUMNS)
