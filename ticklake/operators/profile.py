@@ -8,6 +8,10 @@ statistics are aggregated in one pass per series.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,14 +154,11 @@ def correlation_matrix(df: DataFrame, keys, features) -> DataFrame:
     """Every ordered pair of features with Pearson r per series.
 
     Values are standardised with per-series means and sample deviations (a
-    small table joined back).  Each row is then expanded to one row per
-    feature ``a`` carrying the vector ``z_a * z``, and MLlib's vector
-    ``Summarizer`` sums those vectors per (series, a): one aggregation yields a
-    whole correlation row, r = sum / (n - 1).  The diagonal is 1, and any pair
-    with a constant feature or a series under 2 rows gives NULL.
+    small table joined back).  Each task adds up one matrix of products per
+    series that it sees, and the matrices are summed cell by cell, so a row
+    of the table costs no shuffle.  r = sum / (n - 1); the diagonal is 1, and
+    any pair with a constant feature or a series under 2 rows gives NULL.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
     keys = list(keys)
     feats = list(features)
     k = len(feats)
@@ -168,12 +169,11 @@ def correlation_matrix(df: DataFrame, keys, features) -> DataFrame:
     z = data.join(stats, keys).select(
         *keys, F.array(*[F.coalesce(div(F.col(f"_x{i}") - F.col(f"_m{i}"), F.col(f"_s{i}")), F.lit(0.0))
                          for i in range(k)]).alias("_z"))
-    rows = z.select(*keys, "_z", F.posexplode("_z").alias("_a", "_za"))
-    rows = rows.select(*keys, "_a", array_to_vector(F.transform("_z", lambda x: x * F.col("_za"))).alias("_v"))
-    sums = rows.groupBy(*keys, "_a").agg(Summarizer.sum(F.col("_v")).alias("_sum"))
-    sums = sums.select(*keys, "_a", vector_to_array("_sum").alias("_sum"))
+    schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
+    products = z.mapInArrow(lambda batches: _product_sums(batches, keys, k), f"{schema}, _sums array<double>")
+    sums = products.select(*keys, F.posexplode("_sums").alias("_at", "_p")).groupBy(*keys, "_at").agg(F.sum("_p").alias("_p"))
     sd = stats.select(*keys, "_n", F.array(*[F.col(f"_s{i}") for i in range(k)]).alias("_sd"))
-    j = sums.join(sd, keys).select(*keys, "_a", "_n", "_sd", F.posexplode("_sum").alias("_b", "_p"))
+    j = sums.join(sd, keys).withColumns({"_a": F.floor(F.col("_at") / k).cast("int"), "_b": F.col("_at") % k})
     names = F.array(*[F.lit(f) for f in feats])
     sa, sb = F.element_at("_sd", F.col("_a") + 1), F.element_at("_sd", F.col("_b") + 1)
     ok = (sa > 0) & (sb > 0) & (F.col("_n") >= 2)
@@ -183,6 +183,35 @@ def correlation_matrix(df: DataFrame, keys, features) -> DataFrame:
                     F.element_at(names, F.col("_b") + 1).alias("feature_b"), r.alias("r"))
 
 
+# series whose matrices a task holds before it passes them on
+MATRICES = 500
+
+
+def _product_sums(batches: Iterator[pa.RecordBatch], keys: list[str], k: int) -> Iterator[pa.RecordBatch]:
+    """Per series, the sum over rows of the products of every two of ``k`` values, as one flat matrix."""
+    held: dict[tuple, np.ndarray] = {}
+
+    def passed_on() -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*held, strict=True), types, strict=True)]
+        out = pa.RecordBatch.from_arrays([*columns, pa.array(list(held.values()), pa.list_(pa.float64()))], names=[*keys, "_sums"])
+        held.clear()
+        return out
+
+    for batch in batches:
+        types = [batch.column(c).type for c in keys]
+        series = batch.select(keys).to_pandas().groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        values = batch.column("_z").flatten().to_numpy().reshape(-1, k)
+        order = np.argsort(series, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(series[order])) + 1):
+            if len(rows):
+                key = tuple(batch.column(c)[int(rows[0])].as_py() for c in keys)
+                held[key] = held.get(key, 0) + (values[rows].T @ values[rows]).ravel()
+        if len(held) > MATRICES:
+            yield passed_on()
+    if held:
+        yield passed_on()
+
+
 def target_stats(df: DataFrame, keys, features, target: str = "close") -> DataFrame:
     """Per series and feature: r with the target, sample variance, constancy."""
     keys = list(keys)
@@ -204,31 +233,3 @@ def ranked(df: DataFrame, keys, value: str, name: str, descending: bool = True,
     order = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy(*keys).orderBy(order, F.col("feature").asc())
     return df.withColumn(name, (F.row_number().over(w) - 1 + base).cast("int"))
-
-
-def binned_mutual_information(df: DataFrame, keys, features, target: str = "close",
-                              bins: int = 16) -> DataFrame:
-    """Mutual information (nats) of each feature with the target from equal-width
-    ``bins`` x ``bins`` joint histograms per series; constant features give 0."""
-    keys = list(keys)
-    long = long_features(df.withColumn("_y", F.col(target).cast("double")), [*keys, "_y"], features)
-    long = long.where(finite(F.col("value")).isNotNull() & finite(F.col("_y")).isNotNull())
-    rng = long.groupBy(*keys, "feature").agg(F.min("value").alias("_xl"), F.max("value").alias("_xh"),
-                                             F.min("_y").alias("_yl"), F.max("_y").alias("_yh"),
-                                             F.count(F.lit(1)).alias("_n"))
-    j = long.join(rng, [*keys, "feature"])
-
-    def bin_of(x, lo, hi):
-        return F.when(hi == lo, F.lit(0)).otherwise(
-            F.least(F.floor((x - lo) / (hi - lo) * F.lit(float(bins))).cast("int"), F.lit(bins - 1)))
-    j = j.withColumns({"_bx": bin_of(F.col("value"), F.col("_xl"), F.col("_xh")),
-                       "_by": bin_of(F.col("_y"), F.col("_yl"), F.col("_yh"))})
-    joint = j.groupBy(*keys, "feature", "_bx", "_by").agg(F.count(F.lit(1)).alias("_nxy"),
-                                                           F.first("_n").alias("_n"))
-    wx = Window.partitionBy(*keys, "feature", "_bx")
-    wy = Window.partitionBy(*keys, "feature", "_by")
-    joint = joint.withColumns({"_nx": F.sum("_nxy").over(wx), "_ny": F.sum("_nxy").over(wy)})
-    pxy = F.col("_nxy") / F.col("_n")
-    term = pxy * F.log(F.col("_nxy") * F.col("_n") / (F.col("_nx") * F.col("_ny")))
-    mi = joint.groupBy(*keys, "feature").agg(F.sum(term).alias("mi"))
-    return mi.select(*keys, "feature", F.greatest(F.col("mi"), F.lit(0.0)).alias("mi"))

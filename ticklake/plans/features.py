@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticklake.operators import features as fo
 from ticklake.operators import profile as po
 from ticklake.operators.bars import clean_frame
+from ticklake.operators.information import neighbour_information
 from ticklake.operators.series import materialize
 from ticklake.sources.tables import read_table
 
@@ -81,7 +82,7 @@ def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered feature pair per series."""
-    return po.correlation_matrix(feature_matrix(spark, data_dir), KEYS, PROFILE_FEATURES)
+    return po.correlation_matrix(_shared_matrix(spark, data_dir), KEYS, PROFILE_FEATURES)
 
 
 def _target(fm: DataFrame) -> DataFrame:
@@ -115,16 +116,23 @@ def variance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("variance") <= F.col("_q5")).alias("low_variance"))
 
 
-def _mutual_information(fm: DataFrame, target: DataFrame) -> DataFrame:
-    mi = po.binned_mutual_information(fm, KEYS, RANK_FEATURES, TARGET)
-    const = target.where(~F.col("constant")).select(*KEYS, "feature")
-    return mi.join(const, [*KEYS, "feature"])
+def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-neighbour mutual information of each non-constant feature with close."""
+    return neighbour_information(_shared_matrix(spark, data_dir), KEYS, RANK_FEATURES, TARGET).select(*KEYS, "feature", "mi")
 
 
-def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binned mutual information of each non-constant feature with close."""
-    fm = _shared_matrix(spark, data_dir)
-    return _mutual_information(fm, _target(fm))
+def predictive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by what they tell about the next bar's return, per series.
+
+    Only continuous features count, close among them; the newest bar has no next one yet.
+    """
+    frame = fo.feature_frame(read_table(spark, data_dir, "bars"))
+    rows = fo.complete_rows(frame.with_columns({"_next": frame.lead1("close")}).home(), PROFILE_FEATURES)
+    rows = rows.where("_next is not null").withColumn("_return", F.col("_next") / F.col("close") - 1)
+    continuous = [c for c in PROFILE_FEATURES if rows.schema[c].dataType.typeName() == "double"]
+    rows = materialize(rows.select(*KEYS, *continuous, "_return"))
+    found = neighbour_information(rows, KEYS, continuous, "_return").withColumn("mi", F.round("mi", 4))
+    return po.ranked(found, KEYS, "mi", "rank", base=1).select(*KEYS, "feature", "n_rows", "mi", "rank")
 
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +141,7 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(fm)
     t = target.where(~F.col("constant") & F.col("variance").isNotNull())
     t = t.withColumn("abs_r", F.abs("r"))
-    mi = _mutual_information(fm, target)
+    mi = neighbour_information(fm, KEYS, RANK_FEATURES, TARGET).drop("n_rows")
     t = t.join(mi, [*KEYS, "feature"], "left")
     t = po.ranked(t, KEYS, "abs_r", "rank_abs_r")
     t = po.ranked(t, KEYS, "variance", "rank_variance")
