@@ -114,7 +114,9 @@ def neighbour_information(df: DataFrame, keys, features, target: str, task_rows:
         return pa.table({**{k: pa.array([v.as_py()] * len(varied), v.type) for k, v in zip(keys, key, strict=True)},
                          "feature": pa.array(varied, pa.string()), "n_rows": pa.array([table.num_rows] * len(varied), pa.int64()), "mi": found})
 
-    found = scaled.where(F.col("_n") <= task_rows).drop("_n").groupBy(*keys).applyInArrow(whole, f"{kinds}, feature string, n_rows long, mi double")
+    # few bytes take long here, so their number does not decide on the number of tasks
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = scaled.where(F.col("_n") <= task_rows).drop("_n").repartition(tasks, *keys).groupBy(*keys).applyInArrow(whole, f"{kinds}, feature string, n_rows long, mi double")
     if facts.where(F.col("_n") > task_rows).isEmpty():
         return found
     long = scaled.where(F.col("_n") > task_rows).unpivot([*keys, "_n", "_target"], features, "feature", "x").where("x is not null")

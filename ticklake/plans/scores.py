@@ -236,8 +236,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support of the default blend."""
     long = ev.long_scores(_scored(spark, data_dir), {"blend": ev.member_models()["blend"]})
-    pred = F.col("p") > 0.5
-    agg = long.groupBy("symbol", "split").agg(*ev.confusion(pred))
+    return class_rows(long, ["symbol", "split"])
+
+
+def class_rows(long: DataFrame, keys: list[str]) -> DataFrame:
+    """Precision, recall, F1 and support of each class, with their plain and weighted means, per group."""
+    agg = long.groupBy(*keys).agg(*ev.confusion(F.col("p") > 0.5))
     tn, fp, fn, tp = (F.col(c).cast("double") for c in ["tn", "fp", "fn", "tp"])
     zero = F.lit(0.0)
 
@@ -267,8 +271,8 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
                  wmean("r0", "r1").alias("recall"), wmean("f0", "f1").alias("f1"),
                  F.col("n").alias("support")),
     )
-    out = agg.select("symbol", "split", F.explode(entries).alias("_e"))
-    return out.select("symbol", "split", "_e.label", "_e.precision", "_e.recall", "_e.f1",
+    out = agg.select(*keys, F.explode(entries).alias("_e"))
+    return out.select(*keys, "_e.label", "_e.precision", "_e.recall", "_e.f1",
                       F.col("_e.support").cast("long").alias("support"))
 
 
