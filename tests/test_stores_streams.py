@@ -88,6 +88,38 @@ def test_kline_stream_restart_equals_batch(spark, sf01):
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
 
 
+def test_page_stream_audits_what_it_wrote(spark, sf001, tmp_path):
+    """Every page is audited once, and the counts add up to the inserted bars, also when a page comes again."""
+    landing, pages = tmp_path / "in", pq.read_table(os.path.join(sf001, "kline_pages.parquet"))
+    landing.mkdir()
+    half = len(pages) // 2
+    for i, part in enumerate((pages.slice(0, half), pages.slice(half // 2))):
+        pq.write_table(part, landing / f"{i}.parquet")
+    out = streams.stream_kline_pages(spark, sf001, work_dir=str(tmp_path / "work"), pages_path=str(landing))
+    audit = spark.read.parquet(str(tmp_path / "work" / "audit")).collect()
+    assert sorted(r.page_id for r in audit) == sorted(pages.column("page_id").to_pylist())
+    assert sum(r.records for r in audit) == out.count() == ingest.ingest_kline_pages(spark, sf001).count() > 0
+    assert {r.status for r in audit} == {"success", "error"}
+
+
+def test_quote_stream_counts_each_message_once(spark, sf001, tmp_path):
+    folders = []
+    for name in ("ticker_payloads", "gecko_payloads"):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        folder = tmp_path / name
+        folder.mkdir()
+        # the second file delivers a part of the first one again
+        pq.write_table(table.slice(0, len(table) // 2), folder / "0.parquet")
+        folders.append((folder, table))
+    run = lambda: streams.stream_snapshots(spark, sf001, work_dir=str(tmp_path / "work"), ticker_path=str(folders[0][0]), gecko_path=str(folders[1][0]))
+    run()
+    for folder, table in folders:
+        pq.write_table(table.slice(len(table) // 4), folder / "1.parquet")
+    got = run()
+    want = ingest.ingest_tickers(spark, sf001).unionByName(ingest.ingest_simple_prices(spark, sf001), allowMissingColumns=True).select(got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
+
+
 def test_latest_price_stream_equals_batch(spark, sf01):
     tmp = tempfile.mkdtemp(prefix="pstream-")
     t = pq.read_table(os.path.join(sf01, "price_snapshots.parquet"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.operators.resample import resample
+from ticklake.operators.series import materialize
 from ticklake.plans.market import SNAPSHOT_OUT
 from ticklake.session import checkpoint_dir
 from ticklake.sources import payloads as pl
@@ -57,39 +58,44 @@ def _run(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def first_arrivals(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The rows of a stream whose key no earlier batch had; of several in one batch the first by ``order``.
+
+    Known keys are in the stream's state store.  A key's row is given out in the batch that
+    first has it: all rows of a batch bear the batch's own time, also when it is repeated.
+    """
+    values = [c for c in rows.columns if c not in key]
+    seen = rows.withColumn("_time", F.current_timestamp()).groupBy(*key).agg(
+        F.min_by(F.struct(*values), F.struct(*order)).alias("_r"), F.min("_time").alias("_first"), F.max("_time").alias("_last"))
+    return seen.where("_first = _last").select(*key, "_r.*")
+
+
 def stream_kline_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                        pages_path: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
-    """Resumable kline-page ingestion: parse each batch of pages, keep bars
-    whose key is neither stored nor inserted by an earlier batch, append them,
-    and write one audit row per page."""
+    """Resumable kline-page ingestion: keep bars whose key neither the bar table
+    nor an earlier batch had, append them, and write one audit row per page.
+
+    Each page is parsed once, and no batch reads what earlier ones wrote.
+    """
     wd = _work_dir(spark, "kline-pages", work_dir)
     inserted_root, audit_root = os.path.join(wd, "inserted"), os.path.join(wd, "audit")
     bars = read_table(spark, data_dir, "bars")
-    src = _source(spark, pages_path or table_path(data_dir, "kline_pages"), files_per_batch)
+    pages = pl.page_parts(_source(spark, pages_path or table_path(data_dir, "kline_pages"), files_per_batch))
+    page = F.col("pos") < 0
+    arrived = first_arrivals(pages.withColumn("_page", F.when(page, F.col("page_id"))).where(page | pl.is_closed()),
+                             [*pl.BAR_KEY, "_page"], ["ingest_seq", "pos"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cand = pl.first_copies(pl.closed_bars(pl.kline_elements(batch)))
-        stored = pl.stored_key_ranges(bars, cand)
-        earlier = _earlier(spark, inserted_root, batch_id)
-        if earlier is not None:
-            stored = stored.unionByName(earlier.select(*pl.BAR_KEY))
-        new = cand.join(stored, pl.BAR_KEY, "left_anti").withColumn(
-            "open_time_dt", F.timestamp_millis("open_time")).select(*pl.INGESTED_BAR_COLUMNS)
+        parts = materialize(batch)
         out = os.path.join(inserted_root, f"batch_id={batch_id}")
-        new.write.mode("overwrite").parquet(out)
-        written = spark.read.parquet(out)
-        pl.page_audit(batch, written).write.mode("overwrite").parquet(
+        pl.unstored_bars(parts.where("pos >= 0"), bars).write.mode("overwrite").parquet(out)
+        pl.page_audit(parts, spark.read.parquet(out)).write.mode("overwrite").parquet(
             os.path.join(audit_root, f"batch_id={batch_id}"))
 
-    _run(src.writeStream.foreachBatch(handle), os.path.join(wd, "_checkpoint"))
+    _run(arrived.writeStream.outputMode("update").foreachBatch(handle), os.path.join(wd, "_checkpoint"))
     if not stores.exists(spark, inserted_root):
-        return spark.createDataFrame([], pl.new_bars(read_table(spark, data_dir, "kline_pages").limit(0),
-                                                     bars.limit(0)).schema)
-    return spark.read.parquet(inserted_root).drop("batch_id").select(*pl.INGESTED_BAR_COLUMNS)
-
-
-STREAM_SNAPSHOT_COLUMNS = pl.SNAPSHOT_COLUMNS
-SNAPSHOT_KEY = ["source", "msg_id", "coin_id_key"]
+        return pl.new_bars(read_table(spark, data_dir, "kline_pages").limit(0), bars.limit(0))
+    return spark.read.parquet(inserted_root).select(*pl.INGESTED_BAR_COLUMNS)
 
 
 def stream_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -97,44 +103,34 @@ def stream_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None =
                      files_per_batch: int | None = 1) -> DataFrame:
     """Quotes from both providers appended as they arrive, each message once.
 
-    Bad payloads are written as audit rows and never stop the stream.
+    The ids of known messages are in the stream's state store.  Bad payloads are
+    written as audit rows and never stop the stream.
     """
     wd = _work_dir(spark, "snapshots", work_dir)
     coins = read_table(spark, data_dir, "coins")
-    roots = {"binance": os.path.join(wd, "snapshots", "binance"),
-             "coingecko": os.path.join(wd, "snapshots", "coingecko")}
-
-    def keyed(df):
-        return df.withColumn("coin_id_key", F.coalesce(F.col("coin_id"), F.lit("")))
 
-    def append_new(rows: DataFrame, root: str, batch_id: int) -> None:
-        rows = keyed(rows).dropDuplicates(SNAPSHOT_KEY)
-        earlier = _earlier(spark, root, batch_id)
-        if earlier is not None:
-            rows = rows.join(keyed(earlier).select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
-        rows.drop("coin_id_key").write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+    def write(rows: DataFrame, kind: str, provider: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(wd, kind, provider, f"batch_id={batch_id}"))
 
     def tickers(batch: DataFrame, batch_id: int) -> None:
         snaps = pl.ticker_snapshots(batch)
-        append_new(snaps.where("accepted").select(*STREAM_SNAPSHOT_COLUMNS), roots["binance"], batch_id)
-        snaps.where(~F.col("accepted")).select("msg_id", "symbol", "ts", "_head").write.mode("overwrite") \
-            .parquet(os.path.join(wd, "audit", "binance", f"batch_id={batch_id}"))
+        write(snaps.where("accepted").select(*pl.SNAPSHOT_COLUMNS), "snapshots", "binance", batch_id)
+        write(snaps.where(~F.col("accepted")).select("msg_id", "symbol", "ts", "_head"), "audit", "binance", batch_id)
 
     def gecko(batch: DataFrame, batch_id: int) -> None:
-        rows = pl.simple_price_snapshots(batch, coins).select(*STREAM_SNAPSHOT_COLUMNS)
-        append_new(rows, roots["coingecko"], batch_id)
-        pl.gecko_failures(batch, "simple_price", pl.SIMPLE_PRICE_SCHEMA).write.mode("overwrite") \
-            .parquet(os.path.join(wd, "audit", "coingecko", f"batch_id={batch_id}"))
-
-    _run(_source(spark, ticker_path or table_path(data_dir, "ticker_payloads"), files_per_batch)
-         .writeStream.foreachBatch(tickers), os.path.join(wd, "_checkpoint_binance"))
-    _run(_source(spark, gecko_path or table_path(data_dir, "gecko_payloads"), files_per_batch)
-         .writeStream.foreachBatch(gecko), os.path.join(wd, "_checkpoint_coingecko"))
-    parts = [spark.read.parquet(r).drop("batch_id") for r in roots.values() if stores.exists(spark, r)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*STREAM_SNAPSHOT_COLUMNS)
+        write(pl.simple_price_snapshots(batch, coins).select(*pl.SNAPSHOT_COLUMNS), "snapshots", "coingecko", batch_id)
+        write(pl.gecko_failures(batch, "simple_price", pl.SIMPLE_PRICE_SCHEMA), "audit", "coingecko", batch_id)
+
+    out = None
+    for provider, handle, path in (("binance", tickers, ticker_path or table_path(data_dir, "ticker_payloads")),
+                                   ("coingecko", gecko, gecko_path or table_path(data_dir, "gecko_payloads"))):
+        messages = _source(spark, path, files_per_batch).dropDuplicates(["msg_id"])
+        _run(messages.writeStream.foreachBatch(handle), os.path.join(wd, f"_checkpoint_{provider}"))
+        root = os.path.join(wd, "snapshots", provider)
+        if stores.exists(spark, root):
+            rows = spark.read.parquet(root).select(*pl.SNAPSHOT_COLUMNS)
+            out = rows if out is None else out.unionByName(rows)
+    return out if out is not None else pl.ticker_snapshots(read_table(spark, data_dir, "ticker_payloads").limit(0)).select(*pl.SNAPSHOT_COLUMNS)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str, work_dir: str | None = None,
