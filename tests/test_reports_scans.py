@@ -28,12 +28,12 @@ def test_report_round_trip_keeps_nulls(spark):
 
 def test_evaluation_report_matches_flat_table(spark, sf01):
     flat = {r.symbol: r for r in scores.evaluate_ensemble(spark, sf01).collect()}
-    out = scores.write_evaluation_report(spark, sf01, tempfile.mkdtemp(prefix="eval-")).collect()
+    out = scores.evaluation_report(spark, sf01, tempfile.mkdtemp(prefix="eval-")).collect()
     assert {r.symbol for r in out} == set(flat)
     for r in out:
         f = flat[r.symbol]
         assert (r.weights.forest, r.weights.boosted, r.weights.sequence) == (f.w_forest, f.w_boosted, f.w_sequence)
-        assert (r.test.confusion.tp, r.test.f1) == (f.tp, f.f1)
+        assert (r.test.confusion.tp, r.test.f1, r.test.support.up) == (f.tp, f.f1, f.tp + f.fn)
         assert (r.thresholds.buy, r.thresholds.sell) == (0.55, 0.45)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ticklake.operators import evaluate as ev
 from ticklake.operators import strategy as st
+from ticklake.operators.series import materialize
 from ticklake.operators.signals import signal_rows
 from ticklake.plans.scores import split_scores
+from ticklake.session import job_folder
 from ticklake.sources.tables import read_table
 
 KEYS = ["symbol"]
@@ -62,9 +64,19 @@ def portfolio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.portfolio_metrics(simulation(spark, data_dir), KEYS)
 
 
-def backtest_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability-signal strategy against buy-and-hold and cash per symbol."""
-    return st.benchmark_comparison(test_signals(spark, data_dir), KEYS, "bar_date", "close", "signal")
+def backtest_strategy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability-signal strategy against buy-and-hold and cash per symbol.
+
+    Equity curves and trade logs of all three, and the comparison, are written under ``out_dir``.
+    """
+    out_dir = job_folder(spark, "backtest", out_dir)
+    signals = st.with_benchmarks(test_signals(spark, data_dir), KEYS, "bar_date", "signal")
+    sim = materialize(st.simulate(signals, [*KEYS, "strategy"], "bar_date"))
+    key = ["symbol", "strategy", "step", "bar_date"]
+    sim.select(*key, "pos", "equity", "peak", "drawdown_pct").write.mode("overwrite").parquet(f"{out_dir}/equity")
+    sim.where(F.col("action").isNotNull()).select(*key, "action", "price", "shares").write.mode("overwrite").parquet(f"{out_dir}/trades")
+    st.compare_strategies(sim, KEYS).write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    return spark.read.parquet(f"{out_dir}/comparison")
 
 
 def daily_rule_signals(spark: SparkSession, data_dir: str, interval: str = "1d") -> DataFrame:
@@ -77,16 +89,3 @@ def rule_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combined rule signal on daily bars against buy-and-hold and cash."""
     return st.benchmark_comparison(daily_rule_signals(spark, data_dir), KEYS, "open_time",
                                    "close", "signal")
-
-
-def write_backtest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write equity curves, trade logs and the comparison table under ``out_dir``."""
-    sim = simulation(spark, data_dir)
-    sim.select("symbol", "bar_date", "step", "pos", "equity", "peak", "drawdown_pct") \
-        .write.mode("overwrite").partitionBy("symbol").parquet(f"{out_dir}/equity")
-    sim.where(F.col("action").isNotNull()).select("symbol", "step", "bar_date", "action", "price",
-                                                  "shares") \
-        .write.mode("overwrite").parquet(f"{out_dir}/trades")
-    table = backtest_strategy(spark, data_dir)
-    table.write.mode("overwrite").parquet(f"{out_dir}/comparison")
-    return spark.read.parquet(f"{out_dir}/comparison")

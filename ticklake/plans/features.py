@@ -12,6 +12,7 @@ from ticklake.operators import profile as po
 from ticklake.operators.bars import clean_frame
 from ticklake.operators.information import neighbour_information
 from ticklake.operators.series import materialize
+from ticklake.session import job_folder
 from ticklake.sources.tables import read_table
 
 KEYS = ["symbol", "interval"]
@@ -46,15 +47,10 @@ def volume_pattern_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _frame(spark, data_dir).home().select(*BAR_KEY, *fo.VOLUME_PATTERN_FEATURES)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete-rows rule-path feature table."""
-    return fo.feature_matrix(read_table(spark, data_dir, "bars"))
-
-
-def write_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the feature table partitioned by interval and read it back."""
-    path = os.path.join(out_dir, "feature_matrix")
-    feature_matrix(spark, data_dir).write.mode("overwrite").partitionBy("interval").parquet(path)
+def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the complete-rows rule-path feature table and read it back."""
+    path = os.path.join(job_folder(spark, "features", out_dir), "feature_matrix")
+    fo.feature_matrix(read_table(spark, data_dir, "bars")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -63,11 +59,8 @@ def _long(spark, data_dir):
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """count, mean, sd, min, exact quartiles, max and nulls per series and feature.
-
-    The quartile search reads the feature table three times, so it is written once.
-    """
-    return po.describe(po.long_features(_shared_matrix(spark, data_dir), KEYS, PROFILE_FEATURES), KEYS)
+    """count, mean, sd, min, exact quartiles, max and nulls per series and feature."""
+    return po.describe(po.long_features(feature_matrix(spark, data_dir), KEYS, PROFILE_FEATURES), KEYS)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,18 +75,13 @@ def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every ordered feature pair per series."""
-    return po.correlation_matrix(_shared_matrix(spark, data_dir), KEYS, PROFILE_FEATURES)
+    return po.correlation_matrix(feature_matrix(spark, data_dir), KEYS, PROFILE_FEATURES)
 
 
 def _target(fm: DataFrame) -> DataFrame:
     return po.target_stats(fm, KEYS, RANK_FEATURES, TARGET)
 
 
-def _shared_matrix(spark, data_dir) -> DataFrame:
-    """The feature table written once, for jobs that aggregate it several ways."""
-    return materialize(feature_matrix(spark, data_dir))
-
-
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """r with close of every non-constant feature, ranked, top and bottom ten marked."""
     t = _target(feature_matrix(spark, data_dir)).where((F.col("_rows") >= 2) & ~F.col("constant") & F.col("r").isNotNull())
@@ -118,7 +106,7 @@ def variance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-neighbour mutual information of each non-constant feature with close."""
-    return neighbour_information(_shared_matrix(spark, data_dir), KEYS, RANK_FEATURES, TARGET).select(*KEYS, "feature", "mi")
+    return neighbour_information(feature_matrix(spark, data_dir), KEYS, RANK_FEATURES, TARGET).select(*KEYS, "feature", "mi")
 
 
 def predictive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +125,7 @@ def predictive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the 0-based ranks by |r|, variance and mutual information."""
-    fm = _shared_matrix(spark, data_dir)
+    fm = feature_matrix(spark, data_dir)
     target = _target(fm)
     t = target.where(~F.col("constant") & F.col("variance").isNotNull())
     t = t.withColumn("abs_r", F.abs("r"))

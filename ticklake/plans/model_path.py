@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from ticklake.operators.series import ROW, materialize, number_rows, time_bucket
 from ticklake.plans.market import SELECT_SOURCE_SQL as _SOURCE
 from ticklake.plans.scores import blend as scores_blend
 from ticklake.plans.scores import split_scores
-from ticklake.session import checkpoint_dir
+from ticklake.session import job_folder
 from ticklake.sources.tables import read_table
 
 
@@ -71,40 +70,66 @@ def samples(spark: SparkSession, data_dir: str) -> dict:
     return ds.build_samples(model_features(spark, data_dir))
 
 
-def build_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windowed, scaled, purged-split samples for direction models."""
-    return samples(spark, data_dir)["samples"]
+SAMPLE_COLUMNS = ["symbol", "sample_idx", "day", "split", "features", "sequence", "direction", "close"]
 
 
-def write_ml_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write samples by split, scaler statistics and a manifest document per symbol.
+def build_ml_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write windowed, scaled, purged-split samples for direction models, and read them back."""
+    out_dir = job_folder(spark, "dataset", out_dir)
+    write_ml_dataset(spark, data_dir, out_dir)
+    return read_samples(spark, out_dir)
 
-    Returns read-back views: sequence, tabular and price of the test split, and the manifest.
-    """
+
+def write_ml_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write samples by split, scaler statistics and a manifest document per symbol; the manifest."""
     feats = materialize(model_features(spark, data_dir))
     built = ds.build_samples(feats)
-    s_path, m_path = os.path.join(out_dir, "samples"), os.path.join(out_dir, "manifest")
-    built["samples"].write.mode("overwrite").partitionBy("split").parquet(s_path)
+    path = os.path.join(out_dir, "manifest")
+    built["samples"].write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "samples"))
     built["scaler"].write.mode("overwrite").parquet(os.path.join(out_dir, "scaler"))
-    written = spark.read.parquet(s_path)
-    manifest = ds.manifest(feats, built | {"samples": written})
-    manifest.write.mode("overwrite").json(m_path)
-    test = written.where(F.col("split") == "test")
-    return {
-        "sequence": test.select("symbol", "sample_idx", "sequence", "direction"),
-        "tabular": test.select("symbol", "sample_idx", "features", "direction"),
-        "price": test.select("symbol", "sample_idx", "day", "close"),
-        "manifest": spark.read.schema(manifest.schema).json(m_path),
-    }
+    manifest = ds.manifest(feats, built | {"samples": read_samples(spark, out_dir)})
+    manifest.write.mode("overwrite").json(path)
+    return spark.read.schema(manifest.schema).json(path)
 
 
-def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the training dataset and describe it, one row per symbol, from its manifest.
+def read_samples(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(dataset_dir, "samples")).select(SAMPLE_COLUMNS)
+
 
-    Without ``out_dir`` it goes to a new folder in the session's shared folder.
+def load_split(spark: SparkSession, data_dir: str, dataset_dir: str | None = None, symbol: str | None = None,
+               split: str | None = None) -> DataFrame:
+    """Samples of a written dataset as trainers take them, one row per sample.
+
+    ``position`` counts a symbol's samples within their split, for the scaled ``sequence``,
+    the last day's unscaled ``features``, label and price alike.  ``class_weight`` balances
+    the classes of the symbol's train samples; it is NULL if there are none.  By default all
+    symbols and splits are loaded.  Without ``dataset_dir`` the dataset is written first.
     """
-    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"dataset-{uuid.uuid4().hex}")
-    return write_ml_dataset(spark, data_dir, out_dir)["manifest"].select(
+    if split not in (None, *ds.SPLITS):
+        raise ValueError(f"unknown split {split!r}, not one of {', '.join(ds.SPLITS)}")
+    if dataset_dir is None:
+        dataset_dir = job_folder(spark, "dataset")
+        write_ml_dataset(spark, data_dir, dataset_dir)
+    rows = read_samples(spark, dataset_dir)
+    if symbol is not None:
+        rows = rows.where(F.col("symbol") == symbol)
+        if rows.isEmpty():
+            raise ValueError(f"no written dataset of {symbol}")
+    up, down = (F.count_if(F.col("direction") == d) for d in (1, 0))
+    weights = rows.where(F.col("split") == "train").groupBy("symbol").agg(*[
+        (F.count("*") / (F.lit(2.0) * n + F.lit(1e-8))).alias(name) for n, name in ((up, "_up"), (down, "_down"))])
+    wanted = rows if split is None else rows.where(F.col("split") == split)
+    # a split's samples have consecutive numbers
+    first = wanted.groupBy("symbol", "split").agg(F.min("sample_idx").alias("_first"))
+    return wanted.join(first, ["symbol", "split"]).join(weights, "symbol", "left").select(
+        "symbol", "split", (F.col("sample_idx") - F.col("_first")).alias("position"), "sample_idx",
+        F.col("sequence").cast("array<array<float>>").alias("sequence"), F.col("features").cast("array<float>").alias("features"),
+        "direction", "close", F.when(F.col("direction") == 1, F.col("_up")).otherwise(F.col("_down")).alias("class_weight"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the training dataset and describe it, one row per symbol, from its manifest."""
+    return write_ml_dataset(spark, data_dir, job_folder(spark, "dataset", out_dir)).select(
         "symbol", "n_days_original", "dead_zone_removed", "n_days_after_filter", "date_start", "date_end",
         "scaler_fit_rows", "n_samples", "split_indices", "class_balance")
 

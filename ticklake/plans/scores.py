@@ -8,11 +8,15 @@ purge gap between train, validation and test.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import div
 from ticklake.operators import evaluate as ev
+from ticklake.operators.series import materialize
+from ticklake.session import job_folder
 from ticklake.sources.reports import nest_evaluation, read_report, write_report
 from ticklake.sources.tables import read_table
 
@@ -349,10 +353,19 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                       "p_max", "tree_corr")
 
 
-def evaluate_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights chosen on validation, then test metrics of the blend."""
-    df = split_scores(spark, data_dir)
-    return judge_blend(df, search_weights(df))
+def evaluate_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weights chosen on validation, then test metrics of the blend.
+
+    Under ``out_dir`` the job writes one metrics document per symbol (``evaluation``) and
+    the symbols that have no test rows to judge (``failed``).
+    """
+    out_dir = job_folder(spark, "evaluation", out_dir)
+    df = materialize(split_scores(spark, data_dir))
+    found = materialize(judge_blend(df, search_weights(df)))
+    write_report(nest_evaluation(found, ev.BUY_THRESHOLD, ev.SELL_THRESHOLD), out_dir)
+    failed = df.select("symbol").distinct().join(found, "symbol", "left_anti").withColumn("reason", F.lit("no test rows"))
+    failed.write.mode("overwrite").json(os.path.join(out_dir, "failed"))
+    return found
 
 
 def judge_blend(df: DataFrame, ws: DataFrame) -> DataFrame:
@@ -371,15 +384,12 @@ def judge_blend(df: DataFrame, ws: DataFrame) -> DataFrame:
                       F.coalesce(F.col("sequence_degenerate"), F.lit(True)).alias("sequence_degenerate"))
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``evaluate_ensemble`` as one nested record per symbol (weights,
-    thresholds, validation F1 and test metrics), ready for a JSON report."""
-    return nest_evaluation(evaluate_ensemble(spark, data_dir), ev.BUY_THRESHOLD, ev.SELL_THRESHOLD)
-
-
-def write_evaluation_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the evaluation report as JSON documents and read them back."""
-    return read_report(spark, write_report(evaluation_report(spark, data_dir), out_dir))
+def evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The written metrics documents of ``evaluate_ensemble``, one nested record per symbol
+    (weights, thresholds, validation F1 and test metrics)."""
+    out_dir = job_folder(spark, "evaluation", out_dir)
+    evaluate_ensemble(spark, data_dir, out_dir)
+    return read_report(spark, os.path.join(out_dir, "evaluation"))
 
 
 def latest_decision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         context.setCheckpointDir(current)
         current = context.getCheckpointDir()
     return current
+
+
+def job_folder(spark: SparkSession, name: str, given: str | None = None) -> str:
+    """The folder that a job writes to: the given one, or a new one in the shared folder."""
+    return given or os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
