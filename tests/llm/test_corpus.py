@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ticklake.llm import languages, lines, mixing, near_documents, near_vectors, passages, pieces, quality, sharding, token_files
+from ticklake.llm import languages, lines, mixing, near_documents, near_vectors, passages, pieces, quality, sharding, texts, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RNG = np.random.default_rng(5)
@@ -165,10 +165,11 @@ def test_near_lines_of_all_lengths_are_found(spark):
 
 def test_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.01]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (7, [0.0, 1.0]),
-            (8, [1.0, None]), (9, [1.0]), (10, [0.0, 5.0])]
+            (8, [1.0, None]), (9, [1.0]), (10, [0.0, 5.0]), (11, [1.0, 0.0, 0.0]), (12, [1.0, 0.0, 0.1]), (13, [2.0]), (14, [0.0, 1.0, 0.0])]
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
-    assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (1, 7), 8: (0, 8), 9: (0, 9), 10: (1, 7)}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5), 6: (0, 6), 7: (1, 7), 8: (0, 8), 9: (1, 9), 10: (1, 7),
+                   11: (1, 11), 12: (1, 11), 13: (1, 9), 14: (0, 14)}
 
 
 def test_tight_clusters_that_are_near_each_other_are_linked(spark):
@@ -238,3 +239,23 @@ def test_pipeline_keeps_columns(spark, docs):
         kept = stage(spark, kept, "")
         assert kept.columns == docs.columns
     assert {r["restored"] for r in corpus_pipeline.STAGES[-1][1](spark, kept, "").collect()} == {True}
+
+
+def test_pipeline_keeps_documents_without_id_and_own_columns(spark):
+    rows = [(None, prose(80), "xx", "s", "mine"), (None, prose(80), "xx", "s", "mine"), (1, prose(80), "xx", "s", "mine"), (2, None, "xx", "s", "mine")]
+    kept = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _copy string").withColumn("_removed", F.lit(1))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, "")
+    assert sorted((r["doc_id"] or 0, r["_copy"], r["_removed"]) for r in kept.collect()) == [(0, "mine", 1), (0, "mine", 1), (1, "mine", 1)]
+    assert mixing.mixed_documents(kept).columns == kept.columns
+
+
+def test_different_long_runs_have_different_hashes():
+    # each half in the order in which hashes modulo a power of two would be equal
+    first, second = "a", "b"
+    for _ in range(11):
+        first, second = first + second, second + first
+    data = np.frombuffer((first + second + first).encode(), np.uint8)
+    n = len(first)
+    a, b, again = texts.span_hashes(data, np.array([0, n, 2 * n]), np.array([n, 2 * n, 3 * n]))
+    assert a == again != b

@@ -189,8 +189,8 @@ def learn_languages(docs: DataFrame, train: Column, sample_docs: int = 200, samp
     return fit(samples, sample_chars)
 
 
-def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, lang_pred and score for every whole text of ``docs``.
+def identify_languages(docs: DataFrame, model: Model, keep: str = "doc_id") -> DataFrame:
+    """The column ``keep``, lang_pred and score for every whole text of ``docs``.
 
     A text that is null or has no letter is ``und`` with score 0; so is every text if
     the model learned no language.  Ties go to the first language by name.
@@ -202,8 +202,8 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
             for row, _, offsets in parts(batch.column("text")):
                 own = batch.slice(row, len(offsets) - 1)
                 names, score = shared.value.predict(own.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), pa.array(names, pa.string()), pa.array(score, pa.float64())],
-                                                 names=["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([own.column(keep), pa.array(names, pa.string()), pa.array(score, pa.float64())],
+                                                 names=[keep, "lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    schema = docs.select(keep, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return docs.select(keep, "text").mapInArrow(predict, schema)

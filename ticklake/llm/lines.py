@@ -207,9 +207,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, texts without repeated lines, and ``lines_removed``.
 
     Of each group of equal or near lines the one in the smallest doc_id, then nearest the
-    top, stays.  Lines without a letter or digit stay.  A text may end up empty, a null
-    one stays null; documents without an id are left alone, and rows that share an id
-    lose the lines at the same places.
+    top, stays.  Lines without a letter or digit stay.  A text may end up empty, a null one
+    stays null; documents without an id are left alone, and rows that share an id lose the
+    lines at the same places.  An own column ``lines_removed`` is replaced.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(_occurrences(texts), "lines")
@@ -222,15 +222,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
              .select("key", F.coalesce("best", "first").alias("best")))
     removed = (found.join(again, "key").where("doc_id != best.doc_id or at != best.at")
                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_removed")))
-    joined = docs.join(removed, docs["doc_id"] == removed["_id"], "left").select(*[docs[c] for c in docs.columns], "_removed")
-    return joined.mapInArrow(_without_lines(docs.columns.index("text")), _with_count(docs))
+    own = docs.columns
+    # by position, as the documents may have columns with these names
+    joined = docs.toDF(*[f"c{i}" for i in range(len(own))]).join(removed, F.col(f"c{own.index('doc_id')}") == F.col("_id"), "left")
+    schema = docs.drop("lines_removed").withColumn("lines_removed", F.lit(0).cast("long")).schema
+    rewritten = joined.select(*[f"c{i}" for i, c in enumerate(own) if c != "lines_removed"], "_removed")
+    return rewritten.mapInArrow(_without_lines([c for c in own if c != "lines_removed"].index("text"), schema.names), schema)
 
 
-def _with_count(docs: DataFrame):
-    return docs.select(*docs.columns, F.lit(0).cast("long").alias("lines_removed")).schema
-
-
-def _without_lines(text_at: int):
+def _without_lines(text_at: int, names: list[str]):
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, removed = batch.columns
@@ -241,6 +241,6 @@ def _without_lines(text_at: int):
                 if gone and texts[i] is not None:
                     texts[i] = "\n".join(line for at, line in enumerate(texts[i].split("\n")) if at not in gone)
             columns[text_at] = pa.array(texts, columns[text_at].type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*batch.schema.names[:-1], "lines_removed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=names)
 
     return rewrite

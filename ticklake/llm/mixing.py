@@ -125,4 +125,4 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
         .cast("int").alias("_times"))
     taken = taken.where("_times > 0").groupBy("_id", "_source").agg(F.max("_times").alias("_times"))
     return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"]))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_times")).alias("_copy")).drop("_copy"))
+            .select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.explode(F.sequence(F.lit(1), "_times"))).select("doc.*"))

@@ -12,7 +12,6 @@ missing.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +27,8 @@ NEIGHBOURS = 6
 PROJECTIONS = 12
 REACH = 8
 BLOCK = 512
+# vectors of a rare length that one task compares with each other
+RARE = 2048
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -35,27 +36,35 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """Different usable vectors: node (smallest vec_id), unit (bytes of the unit vector), copies.
+def different_vectors(vectors: DataFrame) -> DataFrame:
+    """Different usable vectors: node (smallest vec_id), embedding, copies, size.
 
-    Usable are vectors of finite numbers that are not all 0 and as long as most are.
+    Usable are vectors of finite numbers that are not all 0.
     """
     usable = vectors.where("vec_id is not null and exists(embedding, x -> x != 0) and "
                            "forall(embedding, x -> x is not null and abs(double(x)) < double('infinity') and not isnan(x))")
-    length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("embedding") == (length["n"] if length else 0))
+    return usable.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count_distinct("vec_id").alias("copies")).withColumn(
+        "size", F.size("embedding"))
+
+
+def normal(column: pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, scaled to length 1."""
+    x = np.array(column.to_pylist(), np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def unit_vectors(different: DataFrame) -> DataFrame:
+    """Vectors of one length: node, unit (bytes of the unit vector), copies."""
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = np.array(batch.column("embedding").to_pylist(), np.float64)
-                x /= np.abs(x).max(axis=1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                x = normal(batch.column("embedding"))
                 yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([r.tobytes() for r in x], pa.binary()), batch.column("copies")],
                                                  names=["node", "unit", "copies"])
 
-    return stored(usable.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count_distinct("vec_id").alias("copies"))
-                  .select("node", "embedding", "copies").mapInArrow(normalise, "node long, unit binary, copies long"), "vectors")
+    return stored(different.select("node", "embedding", "copies").mapInArrow(normalise, "node long, unit binary, copies long"), "vectors")
 
 
 def _pairs(nodes: np.ndarray, roots: np.ndarray, cosine: np.ndarray, keep: int) -> pa.RecordBatch:
@@ -179,16 +188,8 @@ def missing_share(units: DataFrame, links: DataFrame, sample: int = 2000) -> flo
     return 0.0 if share is None else 1 - share
 
 
-def near_vectors(vectors: DataFrame, recall: float = 0.995, rounds: int = 5) -> DataFrame:
-    """Links and group of every vector: vec_id, n_links, component_id, kept.
-
-    Vectors link at a cosine of 0.95 or more; equal vectors always do.  ``component_id`` is
-    the smallest vec_id of the group and ``kept`` marks that vector.  A vector that is null
-    or zero, holds a null or non-finite number, or is not as long as most are, has no link.  Neighbour
-    rounds go on while they join groups, and until a sample shows the wanted recall or
-    ``rounds`` are done; a recall that stays below it is reported as a warning.
-    """
-    units = unit_vectors(vectors)
+def linked(units: DataFrame, recall: float) -> DataFrame:
+    """Links and group of each vector of one length: node, copies, links, root."""
     rooted, lists, turn = units.withColumn("root", F.col("node")), None, 0
     while True:
         fresh = first_neighbours(rooted, turn)
@@ -203,17 +204,48 @@ def near_vectors(vectors: DataFrame, recall: float = 0.995, rounds: int = 5) ->
         if joins:
             continue
         links = stored(count_links(groups, units), "vector-links")
-        missing = missing_share(rooted, links)
-        if missing <= 1 - recall or turn >= rounds:
-            break
-    if missing > 1 - recall:
-        warnings.warn(f"{missing:.2%} of the links are missing after {turn} rounds", stacklevel=2)
+        if missing_share(rooted, links) <= 1 - recall:
+            return rooted.join(links, "node", "left").select("node", "copies", F.coalesce("links", F.lit(0)).alias("links"), "root")
+
+
+def linked_rare(different: DataFrame) -> DataFrame:
+    """The same for vectors of rare lengths, each length compared as a whole in one task."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        x, node, copies = normal(table.column("embedding")), table.column("node").to_numpy(), table.column("copies").to_numpy()
+        near = (x @ x.T >= THRESHOLD) & ~np.eye(len(x), dtype=bool)
+        root, before = node, None
+        while before is None or (root != before).any():
+            before, root = root, np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+        return pa.table({"node": node, "copies": copies, "links": near @ copies, "root": root})
+
+    return different.groupBy("size").applyInArrow(compare, "node long, copies long, links long, root long")
+
+
+def near_vectors(vectors: DataFrame, recall: float = 0.995) -> DataFrame:
+    """Links and group of every vector: vec_id, n_links, component_id, kept.
+
+    Vectors of one length link at a cosine of 0.95 or more; equal vectors always do.
+    ``component_id`` is the smallest vec_id of the group and ``kept`` marks that vector.  A
+    vector that is null or zero, or holds a null or non-finite number, has no link.
+    Neighbour rounds go on while they join groups, and until a sample shows the wanted recall.
+    """
+    different = stored(different_vectors(vectors), "different-vectors")
+    lengths = different.groupBy("size").count().orderBy(F.desc("count"), "size").collect()
+    # the most frequent length, and any other with many vectors, takes the search
+    many = [r["size"] for i, r in enumerate(lengths) if not i or r["count"] > RARE]
+    found = linked_rare(different.where(~F.col("size").isin(many))) if len(many) < len(lengths) else None
+    for size in many:
+        own = linked(unit_vectors(different.where(F.col("size") == size)), recall)
+        found = own if found is None else found.union(own)
+    ids = vectors.select("vec_id")
+    if found is None:
+        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
     # equal vectors share a node
-    copies = vectors.join(vectors.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("_node")), "embedding").select("vec_id", "_node")
-    known = units.join(groups, "node", "left").join(links, "node", "left")
-    found = copies.distinct().join(known, F.col("_node") == F.col("node")).select(
-        F.col("vec_id").alias("_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"), F.coalesce("root", "node").alias("_root"))
+    copies = vectors.select("vec_id", "embedding").join(different.select("embedding", F.col("node").alias("_node")), "embedding").select("vec_id", "_node")
+    found = copies.distinct().join(found, F.col("_node") == F.col("node")).select(
+        F.col("vec_id").alias("_id"), (F.col("links") + F.col("copies") - 1).alias("_links"), F.col("root").alias("_root"))
     root = F.coalesce("_root", F.col("vec_id").cast("long"))
-    return vectors.select("vec_id").join(found, F.col("vec_id") == F.col("_id"), "left").select(
+    return ids.join(found, F.col("vec_id") == F.col("_id"), "left").select(
         "vec_id", F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"), root.alias("component_id"),
         F.coalesce(root == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -28,15 +28,23 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+PRIME = (1 << 31) - 1
+BASES = (0x5DEECE66, 0x2545F491)
+
+
 @lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64."""
-    both = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        steps = np.full(n + 1, base, np.uint64)
-        steps[0] = 1
-        both.append(np.cumprod(steps, dtype=np.uint64))
-    return both[0], both[1]
+def _powers(n: int) -> list[np.ndarray]:
+    """Powers modulo PRIME of each base and of its inverse."""
+    out = []
+    for base in [b for own in BASES for b in (own, pow(own, -1, PRIME))]:
+        steps = np.ones(n + 1, np.uint64)
+        known = 1
+        while known <= n:
+            more = min(known, n + 1 - known)
+            steps[known:known + more] = steps[:more] * np.uint64(pow(base, known, PRIME)) % np.uint64(PRIME)
+            known += more
+        out.append(steps.astype(np.uint32))
+    return out
 
 
 def parts(column: pa.Array, limit: int = PART_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -73,11 +81,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run of 64-bit values."""
-    powers, inverse = _powers(max(PART_BYTES, len(values)))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    """A hash of each run of 64-bit values: two polynomials of its halves modulo a prime.
+
+    Modulo a power of two, long runs of two values in a certain order would have equal hashes.
+    """
+    prime, half = np.uint64(PRIME), np.uint64(32)
+    powers = _powers(max(PART_BYTES, len(values)))
+    out = np.zeros(len(starts), np.uint64)
+    for i, own in enumerate((values & prime, values >> half & prime)):
+        terms = own * powers[2 * i][:len(values)]
+        sums = np.zeros(len(values) + 1, np.uint64)
+        # below 2 ** 32 each, so no sum overflows
+        np.cumsum((terms & prime) + (terms >> np.uint64(31)), out=sums[1:])
+        out = out << half | (sums[ends] - sums[starts]) % prime * powers[2 * i + 1][starts] % prime
+    return mix(out)
 
 
 def window_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -64,14 +64,14 @@ def _encoder(tokenizer_json: str) -> SegmentEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     return SegmentEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
     """Encode every text in ascending doc_id order, ``end_id`` after each, and write the files.
 
-    A null text counts as empty.  Strings of special tokens in a text are ordinary text.
+    A null text counts as empty.  As in the tokenizers library, the string of a special
+    token in a text gives that token; none is added.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
