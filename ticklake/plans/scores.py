@@ -149,12 +149,18 @@ def threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     df = split_scores(spark, data_dir)
     symbols = df.select("symbol").distinct()
     val = df.where(F.col("split") == "val").select("symbol", "direction", "p_sequence")
-    ks = F.array(*[F.lit(k) for k in range(30, 70)])
-    per = val.select("*", F.explode(ks).alias("k"))
-    per = per.withColumn("_t", F.col("k").cast("double") / F.lit(100.0))
-    pred = F.col("p_sequence") > F.col("_t")
-    agg = per.groupBy("symbol", "k", "_t").agg(*ev.confusion(pred), F.avg(pred.cast("double")).alias("up_share"))
-    agg = agg.withColumn("f1", ev.rates()["f1"])
+    # count rows by how many thresholds they pass: each threshold's counts are sums over these
+    ks = list(range(30, 70))
+    cuts = F.array(*[F.lit(k / 100.0) for k in ks])
+    counts = val.groupBy("symbol", F.size(F.filter(cuts, lambda t: F.col("p_sequence") > t)).alias("_passed")).agg(
+        F.count_if(F.col("direction") == 1).alias("_up"), F.count_if(F.col("direction") == 0).alias("_down"))
+    per = counts.select("*", F.explode(F.array(*map(F.lit, ks))).alias("k"))
+    pred = F.col("_passed") > F.col("k") - ks[0]
+    total = lambda n, where: F.sum(F.when(where, F.col(n)).otherwise(0))
+    agg = per.groupBy("symbol", "k").agg(total("_down", ~pred).alias("tn"), total("_down", pred).alias("fp"),
+                                         total("_up", ~pred).alias("fn"), total("_up", pred).alias("tp"))
+    agg = agg.withColumns({"_t": F.col("k") / F.lit(100.0), "f1": ev.rates()["f1"],
+                           "up_share": (F.col("tp") + F.col("fp")) / (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp"))})
     ok = agg.where((F.col("up_share") <= 0.95) & (F.col("up_share") >= 0.05) & (F.col("f1") > 0))
     best = ok.groupBy("symbol").agg(F.max_by(F.struct("_t", "f1", "up_share"),
                                              F.struct(F.col("f1"), -F.col("k"))).alias("_b"))
