@@ -192,17 +192,28 @@ def test_missing_links_of_small_groups_count(spark):
     assert near_vectors.missing_share(units, links) == pytest.approx(1 / 3)
 
 
-def test_passages(docs):
-    first, want = {}, {}
-    for i, text in enumerate(TEXTS):
+def without_shared_passages(rows):
+    """Bytes, removed bytes, their runs and the rest's digest of each text, by a plain loop in order of ids."""
+    first, want = {}, []
+    for i, text in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()
-        gone = np.zeros(len(data), bool)
+        gone = np.zeros(len(data) + 1, bool)
         for k in range(len(data) - 49):
             gone[k:k + 50] |= first.setdefault(data[k:k + 50], i) < i
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-        want[i] = (len(data), int(gone.sum()), hashlib.sha256(kept).hexdigest())
-    got = by_id(passages.drop_shared_passages(docs))
-    assert {i: (r["n_bytes"], r["n_removed"], r["kept_sha256"]) for i, r in got.items()} == want
+        kept = np.frombuffer(data, np.uint8)[~gone[:-1]].tobytes()
+        want.append((i, len(data), int(gone.sum()), int((gone[:-1] & ~gone[1:]).sum()), hashlib.sha256(kept).hexdigest()))
+    return sorted(want)
+
+
+def test_passages(spark, docs):
+    # made-up texts: passages of 40 to 90 bytes at all offsets, copies with changed bytes, one id with two texts
+    rng = np.random.default_rng(4)
+    shared = ["".join(rng.choice(list("abc déf"), n)) for n in range(40, 90, 3)]
+    rows = [(100 + i, "".join(x for _ in range(6) for x in (prose(3)[:rng.integers(1, 30)], rng.choice(shared)))) for i in range(60)]
+    rows += [(200 + i, LONG[:k] + "#" + LONG[k + 1:]) for i, k in enumerate(rng.integers(0, 1500, 20).tolist())]
+    rows += [(300, "z" * 200), (301, "z" * 70 + shared[9]), (302, rows[0][1] + "end"), (302, "short"), *enumerate(TEXTS)]
+    got = passages.drop_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.drop("kept").collect()) == without_shared_passages(rows)
 
 
 def test_token_files(spark, docs, tmp_path):

@@ -1,61 +1,144 @@
 """Remove passages that a document with a smaller id has as well.
 
-Equal 50-byte strings are found by names of a difference cover modulo 3.  Suffixes at
-positions 1 and 2 modulo 3 are sampled: the triple of 8-byte words that begins one gets a
-name, which stands for 24 bytes.  Two names and two bytes thus stand for 50 bytes, also
-for those that begin one or two bytes before a sampled suffix.  Strings with equal names
-and bytes are grouped; the suffixes are not merged into one order, as only equality counts.
-
-A name that only one document has cannot be part of a shared passage; its suffixes
-leave before the second round.  All keys are spread over all tasks, and what many
-documents share is reduced to the smallest doc_id before it is shuffled.
+Most of a corpus is in no shared passage, so the search first finds where one is possible.
+Each 50-byte string is anchored at its 24 bytes with the smallest hash: equal strings have
+equal anchors, and an anchor that only one document has rules out all strings around it.
+Where the whole surroundings of an anchor, as far as its strings reach, are those of an
+earlier document, all its strings are shared.
+
+What is left, the edges of shared passages, is searched by names of a difference cover
+modulo 3.  Suffixes at positions 1 and 2 modulo 3 are sampled: the triple of 8-byte words
+that begins one gets a name, which stands for 24 bytes.  Two names and two bytes thus stand
+for 50 bytes, also for those that begin one or two bytes before a sampled suffix.  Strings
+with equal names and bytes are grouped; the suffixes are not merged into one order, as only
+equality counts.
+
+All keys are spread over all tasks, and what many documents share is reduced to the
+smallest doc_id before it is shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.storage import stored
-from ticklake.llm.texts import parts
+from ticklake.llm.texts import mix, parts, span_hashes
 
 PASSAGE = 50
+ANCHOR = 24
+REACH = PASSAGE - ANCHOR
 NO_BYTE = -999
 TRIPLE = ["w0", "w1", "w2"]
 SUFFIX = "doc_id long, at long, head int, tail int, w0 long, w1 long, w2 long"
+# places are positions, with bits of the text's hash above them to tell texts of one id apart
+PLACE_BITS = 40
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes that begin at each position and at the 24 after the end, as one number."""
+    room = np.concatenate([data, np.zeros(ANCHOR + 8, np.uint8)]).astype(np.uint64)
+    word = np.zeros(len(data) + ANCHOR, np.uint64)
+    for k in range(8):
+        word = word << np.uint64(8) | room[k:k + len(word)]
+    return word
+
+
+def _over_next(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over each value and those after it, ``width`` in all."""
+    out, done = values.copy(), 1
+    while done < width:
+        step = min(done, width - done)
+        out[:-step] = choose(out[:-step], out[step:])
+        done += step
+    return out
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the 24 bytes that anchor a 50-byte string of one of the texts."""
+    if len(data) < PASSAGE:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    word = _words(data)
+    own = mix(mix(mix(word[:-ANCHOR]) + word[8:8 - ANCHOR]) + word[16:16 - ANCHOR]) | np.uint64(1)
+    least = _over_next(np.minimum, own, REACH + 1)
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    least[left < PASSAGE] = 0
+    # some string around a position has its hash as the smallest one
+    chosen = np.flatnonzero(_over_next(np.maximum, np.concatenate([np.zeros(REACH, np.uint64), least]), REACH + 1)[:len(data)] == own)
+    return chosen, own[chosen]
+
+
+def _anchored(docs: DataFrame) -> DataFrame:
+    """All anchors with the hash of their surroundings, and the strings there: n of them from ``at`` on."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = batch.column("tag").to_numpy() << PLACE_BITS
+            for row, data, offsets in parts(batch.column("text")):
+                chosen, own = anchors(data, offsets)
+                owner = np.searchsorted(offsets, chosen, "right") - 1
+                start, end = np.maximum(chosen - REACH, offsets[owner]), np.minimum(chosen + PASSAGE, offsets[owner + 1])
+                around = mix(span_hashes(data, start, end) + (chosen - start).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner + row)), *map(pa.array, (
+                    tags[owner + row] + start - offsets[owner], (end - start - PASSAGE + 1).astype(np.int32), own.view(np.int64), around.view(np.int64)))],
+                    names=["doc_id", "at", "n", "anchor", "around"])
+
+    return docs.select("doc_id", "text", "tag").mapInArrow(find, "doc_id long, at long, n int, anchor long, around long")
 
 
 def _suffixes(docs: DataFrame) -> DataFrame:
-    """Sampled suffixes: their first 24 bytes as words, the two bytes before (head) and the two after (tail).
+    """Sampled suffixes of the strings in ``runs``: their first 24 bytes as words, the two bytes before (head) and the two after (tail).
 
     Where the text has only one byte b more, tail is -1 - b; where it has none, NO_BYTE.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            tags = batch.column("tag").to_numpy() << PLACE_BITS
+            runs = _runs(batch.column("runs"))
             for row, data, offsets in parts(batch.column("text")):
                 size = np.diff(offsets)
                 owner = np.repeat(np.arange(len(size)), size)
                 at = np.arange(len(data)) - offsets[owner]
-                i = np.flatnonzero((at % 3 > 0) & (at + 24 <= size[owner]))
-                room = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(32, np.uint8)]).astype(np.uint64)
-                word = np.zeros(len(data) + 24, np.uint64)
-                for k in range(8):
-                    word = word << np.uint64(8) | room[2 + k:2 + k + len(word)]
+                change = np.zeros(len(data) + PASSAGE, np.int64)
+                for i in range(len(size)):
+                    first, n = next(runs)
+                    np.add.at(change, first + offsets[i], 1)
+                    np.add.at(change, first + n + offsets[i], -1)
+                begins = np.concatenate([np.zeros(ANCHOR + 2, bool), np.cumsum(change[:len(data)]) > 0])
+                wanted = np.logical_or.reduce([begins[ANCHOR + 2 - k:len(begins) - k] for k in (0, 1, 2, ANCHOR, ANCHOR + 1, ANCHOR + 2)])
+                i = np.flatnonzero(wanted & (at % 3 > 0) & (at + 24 <= size[owner]))
                 # as signed numbers in the order of the bytes
-                word = (word ^ np.uint64(1 << 63)).view(np.int64)
-                two = (room[:-1] << np.uint64(8) | room[1:]).astype(np.int32)
+                word = (_words(data) ^ np.uint64(1 << 63)).view(np.int64)
+                room = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(32, np.uint8)]).astype(np.int32)
+                two = room[:-1] << 8 | room[1:]
                 left = size[owner[i]] - at[i] - 24
                 tail = np.where(left > 1, two[i + 26], np.where(left == 1, -1 - (two[i + 26] >> 8), NO_BYTE)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner[i] + row)), *map(pa.array, (
-                    at[i], two[i], tail, word[i], word[i + 8], word[i + 16]))], names=["doc_id", "at", "head", "tail", *TRIPLE])
+                    tags[owner[i] + row] + at[i], two[i], tail, word[i], word[i + 8], word[i + 16]))], names=["doc_id", "at", "head", "tail", *TRIPLE])
+
+    return docs.select("doc_id", "text", "tag", "runs").mapInArrow(cut, SUFFIX)
+
 
-    return docs.mapInArrow(cut, SUFFIX)
+def _runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First positions and lengths of each row's runs of strings."""
+    at, n = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in column.flatten().flatten())
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+    at &= (1 << PLACE_BITS) - 1
+    for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True) if len(ends) else ():
+        yield at[start:end], n[start:end]
+
+
+def _with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``runs`` to each text: those of (doc_id, at, n) that lie in it, or null."""
+    runs = runs.groupBy(F.col("doc_id").alias("_id"), F.shiftright("at", PLACE_BITS).alias("_tag")).agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    return docs.join(runs, (F.col("doc_id") == F.col("_id")) & (F.col("tag") == F.col("_tag")), "left").drop("_id", "_tag")
 
 
 def _earlier(rows: DataFrame, key: list[Column]) -> DataFrame:
@@ -65,8 +148,8 @@ def _earlier(rows: DataFrame, key: list[Column]) -> DataFrame:
     return rows.join(first, "key").where("doc_id > first").select("doc_id", "at")
 
 
-def shared_starts(docs: DataFrame) -> DataFrame:
-    """Where a 50-byte string begins that also begins in a document of smaller id: doc_id, at."""
+def _named_starts(docs: DataFrame) -> DataFrame:
+    """Where, in the ``runs`` of the texts, a string begins that also begins in those of a smaller id: doc_id, at."""
     suffixes = stored(_suffixes(docs), "suffixes")
     triples = suffixes.groupBy(*TRIPLE).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     # ids that grow from partition to partition and within each: ranks, though with gaps
@@ -79,13 +162,26 @@ def shared_starts(docs: DataFrame) -> DataFrame:
     # 50 bytes from the suffix itself, from one byte before it and from two bytes before it
     own = both.where("end >= 0")
     one = both.where(F.col("end") != NO_BYTE).withColumn("at", F.col("at") - 1)
-    two = both.withColumn("at", F.col("at") - 2).where("at >= 0")
+    two = both.where(F.col("at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) >= 2).withColumn("at", F.col("at") - 2)
     last = F.when(F.col("end") >= 0, F.shiftright("end", 8)).otherwise(-1 - F.col("end"))
     return (_earlier(own, [F.col("name"), F.col("next"), F.col("end")])
             .union(_earlier(one, [byte, F.col("name"), F.col("next"), last]))
             .union(_earlier(two, [F.col("head"), F.col("name"), F.col("next")]))).distinct()
 
 
+def shared_strings(docs: DataFrame) -> DataFrame:
+    """Where 50-byte strings begin that also begin in a document of smaller id: doc_id, at, n (so many in a row)."""
+    found = _anchored(docs)
+    shared = (found.groupBy("anchor").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("doc_id", "around") for f in (F.min, F.max)])
+              .where("min_doc_id < max_doc_id").select("anchor", (F.col("min_around") < F.col("max_around")).alias("differs")))
+    found = stored(found.join(shared, "anchor"), "shared-anchors")
+    first = found.groupBy("anchor", "around").agg(F.min("doc_id").alias("first"))
+    found = stored(found.join(first, ["anchor", "around"]).where("differs or doc_id > first")
+                   .select("doc_id", "at", "n", (F.col("doc_id") > F.col("first")).alias("whole")), "surroundings")
+    edges = _with_runs(docs, found.where("not whole")).where("runs is not null")
+    return found.where("whole").select("doc_id", "at", "n").union(_named_starts(edges).withColumn("n", F.lit(1)))
+
+
 def drop_shared_passages(docs: DataFrame) -> DataFrame:
     """Texts without shared passages: doc_id, n_bytes, n_removed, n_spans, kept (bytes), kept_sha256.
 
@@ -94,23 +190,24 @@ def drop_shared_passages(docs: DataFrame) -> DataFrame:
     empty, rows that share an id as one document; without an id nothing is removed.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("tag", F.shiftrightunsigned(F.xxhash64("text"), PLACE_BITS + 2))
     # of equal texts only the first needs a search: the others go as a whole
     same = F.unhex(F.md5(F.col("text").cast("binary")))
     copies = stored(texts.groupBy(same.alias("same")).agg(F.min("doc_id").alias("first")), "first-copies")
     marked = texts.withColumn("same", same).join(copies, "same")
-    starts = shared_starts(marked.where("doc_id = first").select("doc_id", "text"))
-    starts = starts.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("at").alias("starts"))
-    marked = marked.join(starts, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", (F.col("doc_id") > F.col("first")).alias("copy"), "starts")
+    runs = shared_strings(marked.where("doc_id = first").select("doc_id", "text", "tag").distinct())
+    marked = _with_runs(marked, runs).select("text", "doc_id", (F.col("doc_id") > F.col("first")).alias("copy"), "runs")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, copy, starts_ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for text, doc_id, copy, (at, n) in zip(*(c.to_pylist() for c in batch.columns[:3]), _runs(batch.column("runs")), strict=True):
                 data = np.frombuffer(text.encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                at = np.arange(max(0, len(data) - PASSAGE + 1)) if copy else np.array(starts_ or [], np.int64)
+                if copy and len(data) >= PASSAGE:
+                    at, n = np.array([0]), np.array([len(data) - PASSAGE + 1])
                 np.add.at(change, at, 1)
-                np.add.at(change, at + PASSAGE, -1)
+                np.add.at(change, at + n + PASSAGE - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 kept = data[~gone].tobytes()
                 out.append((doc_id, len(data), int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])).sum()), kept,
