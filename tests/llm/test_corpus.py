@@ -129,6 +129,26 @@ def test_near_documents(docs):
     assert all(r["kept"] == (r["group_id"] == i) for i, r in got.items())
 
 
+def test_near_documents_in_a_group_without_a_centre(spark):
+    # made-up chains: each text replaces a few more words of the one before, so that its ends are unlike
+    rng, rows = np.random.default_rng(6), []
+    for chain in range(4):
+        words = rng.choice(VOCABULARY, 240).tolist()
+        for step in range(60):
+            words[(step * 7) % 240] = f"new{chain}-{step}"
+            rows.append((1000 * chain + int(rng.permutation(1000)[0]), " ".join(words)))
+    rows = list(dict(rows).items())
+    shingles = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split(" ")) for i, t in rows)}
+    root = {i: i for i in shingles}
+    for a in sorted(shingles):
+        for b in shingles:
+            if root[a] != root[b] and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    got = by_id(near_documents.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["group_id"] for i, r in got.items()} == root
+
+
 def test_lines(spark):
     near = LONG.replace(WORDS[5], WORDS[5] + "x", 1)
     rows = [(2, f"A b!\n{near}\n--\nnew"), (1, f"a  B\n--\n{LONG}"), (3, None), (4, ""), (None, "a b"), (5, "a b\na b\nlast")]

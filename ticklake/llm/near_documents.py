@@ -86,6 +86,16 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float((1 / (high[at] / a[both] + low[at] / b[both])).sum())
 
 
+def alike(first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether two texts, given as hashes and counts of their shingles, reach the similarity."""
+    (ka, wa), (kb, wb) = first, second
+    keys = np.unique(np.concatenate([ka, kb]))
+    a, b = np.zeros(len(keys)), np.zeros(len(keys))
+    a[np.searchsorted(keys, ka)] = wa
+    b[np.searchsorted(keys, kb)] = wb
+    return weighted_jaccard(a, b) >= SIMILARITY
+
+
 def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sketches (doc_id, sketch) agree in enough registers."""
 
@@ -111,12 +121,7 @@ def similar_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             _, first, at = np.unique(ids, return_index=True, return_inverse=True)
             weighted = list(_weighted(pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]).take(pa.array(first))))
             for i, j in zip(at[:batch.num_rows].tolist(), at[batch.num_rows:].tolist(), strict=True):
-                (ka, wa), (kb, wb) = weighted[i], weighted[j]
-                keys = np.unique(np.concatenate([ka, kb]))
-                a, b = np.zeros(len(keys)), np.zeros(len(keys))
-                a[np.searchsorted(keys, ka)] = wa
-                b[np.searchsorted(keys, kb)] = wb
-                found.append(weighted_jaccard(a, b) >= SIMILARITY)
+                found.append(alike(weighted[i], weighted[j]))
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -124,6 +129,34 @@ def similar_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long")
 
 
+def links_between_groups(blocks: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar texts (a, b) of different groups within a block, one for each asking text and other group.
+
+    The texts of a block share a band.  Two that share several bands are compared for the first one only.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, root, asks = (table.column(c).to_numpy() for c in ("node", "root", "asks"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
+        weighted = list(_weighted(table.column("text")))
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        band = int((bands[0] == table.column("bucket")[0].as_py()).argmax())
+        others, links = np.flatnonzero(~asks), []
+        for i in np.flatnonzero(asks).tolist():
+            count = (sketch[others] == sketch[i]).sum(axis=1)
+            here = (bands[others] == bands[i]).argmax(axis=1) == band
+            asked = np.flatnonzero(here & (count >= LIKELY * BANDS * BAND_ROWS) & (root[others] != root[i]))
+            linked = set()
+            for j in others[asked[np.argsort(-count[asked])]].tolist():
+                if root[j] not in linked and alike(weighted[i], weighted[j]):
+                    linked.add(root[j])
+                    links.append((max(node[i], node[j]), min(node[i], node[j])))
+        return pa.table({name: pa.array([link[side] for link in links], pa.int64()) for side, name in enumerate("ab")})
+
+    found = blocks.join(sketches.select(F.col("doc_id").alias("node"), "sketch", "bands"), "node").join(texts.withColumnRenamed("doc_id", "node"), "node")
+    return found.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _weighted(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Shingle hashes and counts of each text."""
     for _, data, offsets in parts(column):
@@ -161,7 +194,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = stored(signed.join(first, "same").select("doc_id", "first", "worded"), "copies")
     different = signed.join(copies.where("doc_id = first and worded").select("doc_id").distinct(), "doc_id")
     buckets = different.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
-    groups = bucket_groups(buckets, lambda pairs: similar_texts(likely_pairs(pairs, different), texts))
+    groups = bucket_groups(buckets, lambda pairs: similar_texts(likely_pairs(pairs, different), texts),
+                           lambda blocks: links_between_groups(blocks, different, texts))
     found = (copies.join(groups, copies["first"] == groups["node"], "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("root", "first")).alias("group_id")))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
