@@ -49,6 +49,41 @@ def scan_snapshots(spark: SparkSession, data_dir: str, symbol: str | None = None
                       "price", "source", "ts")
 
 
+def compare_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote of the coin provider beside the exchange's latest one at that moment.
+
+    Only finite prices above 0 count.  The exchange's quote is looked up within the day,
+    and else taken from the last day that has one, so no task needs all quotes of a symbol.
+    """
+    quotes = read_table(spark, data_dir, "price_snapshots").where(
+        (F.col("price") > 0) & (F.col("price") < float("inf")) & F.col("source").isin("binance", "coingecko"))
+    known = (F.col("source") == "binance") & F.col("symbol").isNotNull() & F.col("ts").isNotNull()
+    quotes = quotes.select("snapshot_id", "symbol", "ts", "price", "source", F.to_date("ts").alias("day"),
+                           F.when(known, F.struct("ts", "snapshot_id", "price")).alias("quote"))
+    earlier_days = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = quotes.groupBy("symbol", "day").agg(F.max("quote").alias("quote")).select(
+        "symbol", "day", F.last("quote", ignorenulls=True).over(earlier_days).alias("before"))
+    same_day = (Window.partitionBy("symbol", "day").orderBy("ts", "source", "snapshot_id")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (quotes.withColumn("quote", F.last("quote", ignorenulls=True).over(same_day)).where("source = 'coingecko'")
+             .join(days, ["symbol", "day"], "left").withColumn("quote", F.coalesce("quote", "before")))
+    micros = [F.unix_micros(F.col(c).cast("timestamp")) for c in ("ts", "quote.ts")]
+    return found.select("snapshot_id", "symbol", "ts", "price", F.col("quote.snapshot_id").alias("exchange_snapshot_id"),
+                        F.col("quote.price").alias("exchange_price"), ((micros[0] - micros[1]) / 1e6).alias("age_seconds"),
+                        (100 * (F.col("price") / F.col("quote.price") - 1)).alias("gap_pct"))
+
+
+COMPARE_PROVIDERS_SQL = """
+WITH quotes AS (SELECT * FROM price_snapshots WHERE price > 0 AND isfinite(price))
+SELECT c.snapshot_id, c.symbol, c.ts, c.price, e.snapshot_id AS exchange_snapshot_id, e.price AS exchange_price,
+       (epoch_us(c.ts) - epoch_us(e.ts)) / 1e6 AS age_seconds, 100 * (c.price / e.price - 1) AS gap_pct
+FROM quotes c LEFT JOIN LATERAL (
+    SELECT * FROM quotes q WHERE q.source = 'binance' AND q.symbol = c.symbol AND q.ts <= c.ts
+    ORDER BY q.ts DESC, q.snapshot_id DESC LIMIT 1) e ON true
+WHERE c.source = 'coingecko'
+"""
+
+
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, errors, records loaded and last call times per source, symbol and action."""
     log = read_table(spark, data_dir, "fetch_log")
