@@ -64,7 +64,7 @@ def test_batches_in_any_order_and_a_restart_equal_a_batch_run(spark, bars, tmp_p
             own = part[part.open_time.isin(keep) & ~part.open_time.isin(held)]
             rows.append(own)
         late.append(part[part.open_time.isin(held)])
-    run = lambda: by_key(signal_state.stream_signals_state(spark, "", work_dir=work, bars_path=landing))
+    run = lambda: by_key(signal_state.stream_signals_state(spark, "", work_dir=work, bars_path=landing, files_per_batch=1))
 
     land(landing, 0, pd.concat(first))
     assert_same(run(), batch_result(spark, landing))

@@ -79,10 +79,10 @@ def test_kline_stream_restart_equals_batch(spark, sf01):
     for f in files[:2]:
         os.link(os.path.join(landed, f), os.path.join(first, f))
     work = os.path.join(tmp, "work")
-    streams.stream_kline_pages(spark, sf01, work_dir=work, pages_path=first)
+    streams.stream_kline_pages(spark, sf01, work_dir=work, pages_path=first, files_per_batch=1)
     for f in files[2:]:
         os.link(os.path.join(landed, f), os.path.join(first, f))
-    out = streams.stream_kline_pages(spark, sf01, work_dir=work, pages_path=first)
+    out = streams.stream_kline_pages(spark, sf01, work_dir=work, pages_path=first, files_per_batch=1)
     batch = ingest.ingest_kline_pages(spark, sf01)
     assert out.count() == batch.count()
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
@@ -95,7 +95,7 @@ def test_page_stream_audits_what_it_wrote(spark, sf001, tmp_path):
     half = len(pages) // 2
     for i, part in enumerate((pages.slice(0, half), pages.slice(half // 2))):
         pq.write_table(part, landing / f"{i}.parquet")
-    out = streams.stream_kline_pages(spark, sf001, work_dir=str(tmp_path / "work"), pages_path=str(landing))
+    out = streams.stream_kline_pages(spark, sf001, work_dir=str(tmp_path / "work"), pages_path=str(landing), files_per_batch=1)
     audit = spark.read.parquet(str(tmp_path / "work" / "audit")).collect()
     assert sorted(r.page_id for r in audit) == sorted(pages.column("page_id").to_pylist())
     assert sum(r.records for r in audit) == out.count() == ingest.ingest_kline_pages(spark, sf001).count() > 0
@@ -130,7 +130,7 @@ def test_latest_price_stream_equals_batch(spark, sf01):
     step = len(t) // 3 + 1
     for i in range(3):
         pq.write_table(t.slice(i * step, step), os.path.join(folder, f"p{i}.parquet"))
-    out = streams.stream_latest_prices(spark, sf01, work_dir=os.path.join(tmp, "w"), snapshots_path=folder)
+    out = streams.stream_latest_prices(spark, sf01, work_dir=os.path.join(tmp, "w"), snapshots_path=folder, files_per_batch=1)
     batch = market.latest_prices(spark, sf01)
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
 

@@ -124,7 +124,7 @@ def advance(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) ->
 
 
 def run_signal_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, bars_path: str | None = None,
-                      files_per_batch: int | None = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Take in all bars that have arrived since the last run, and return each bar's current row.
 
     ``work_dir`` holds the stream's progress and state; a run with the same folder goes on

@@ -4,6 +4,8 @@ Every stream keeps its progress in a checkpoint folder, so a restart resumes
 after the last committed micro-batch.  ``foreachBatch`` writers put each
 batch's rows in a folder named by the batch id and overwrite it, so a batch
 replayed after a failure replaces its own output instead of adding to it.
+A batch takes files up to a size, not a number: starting one costs the same
+whatever it holds, so a backlog of many small files takes few batches.
 Each function runs its stream to completion with ``availableNow`` and returns
 the accumulated result as a batch DataFrame.
 """
@@ -25,6 +27,8 @@ from ticklake.sources import stores
 from ticklake.sources.tables import read_table, table_path
 
 DAY_MS = 86_400_000
+# size of the new files that one batch takes
+BATCH_BYTES = 1 << 30
 
 
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -32,11 +36,11 @@ def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
 
 
 def _source(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
-    """A file stream over a Parquet table path (a file or a folder of files)."""
+    """A file stream over a Parquet table path (a file or a folder of files), in batches of BATCH_BYTES or of so many files."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = reader.option(*limit)
     if stores.is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
@@ -71,7 +75,7 @@ def first_arrivals(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
 
 
 def stream_kline_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                       pages_path: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                       pages_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Resumable kline-page ingestion: keep bars whose key neither the bar table
     nor an earlier batch had, append them, and write one audit row per page.
 
