@@ -90,3 +90,12 @@ def test_signals_of_one_batch_are_those_of_a_batch_run(spark, sf001):
     assert rows.columns == signal_state.SIGNAL_STREAM_COLUMNS
     assert rows.select(columns).exceptAll(want.select(columns)).count() == 0 == want.select(columns).exceptAll(rows.select(columns)).count()
     assert rows.where(F.col("close").isNull()).isEmpty()
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, bars, tmp_path):
+    landing, work = str(tmp_path / "bars"), tmp_path / "work"
+    for i in range(6):
+        land(landing, i, bars[1].iloc[i::6])
+    result = by_key(signal_state.stream_signals_state(spark, "", work_dir=str(work), bars_path=landing))
+    assert result.keys() == batch_result(spark, landing).keys() != set()
+    assert [p.name for p in (work / "rows").iterdir()] == ["batch_id=0"]
