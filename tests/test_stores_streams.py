@@ -135,6 +135,21 @@ def test_latest_price_stream_equals_batch(spark, sf01):
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
 
 
+def _land_in_pieces(table, folder, n):
+    os.makedirs(folder)
+    for i in range(n):
+        pq.write_table(table.slice(i * len(table) // n, (i + 1) * len(table) // n - i * len(table) // n), os.path.join(folder, f"{i}.parquet"))
+    return str(folder)
+
+
+def test_a_backlog_of_small_quote_files_is_one_batch(spark, sf001, tmp_path):
+    paths = [_land_in_pieces(pq.read_table(os.path.join(sf001, f"{name}.parquet")), tmp_path / name, 5) for name in ("ticker_payloads", "gecko_payloads")]
+    got = streams.stream_snapshots(spark, sf001, work_dir=str(tmp_path / "work"), ticker_path=paths[0], gecko_path=paths[1])
+    assert got.count() == ingest.ingest_tickers(spark, sf001).count() + ingest.ingest_simple_prices(spark, sf001).count() > 0
+    for provider in ("binance", "coingecko"):
+        assert os.listdir(tmp_path / "work" / "snapshots" / provider) == ["batch_id=0"]
+
+
 def test_daily_stream_corrects_closed_days(spark):
     hour, day = 3_600_000, 86_400_000
     schema = "symbol string, interval string, open_time long, open double, high double, low double, close double, volume double, ingest_seq long"
