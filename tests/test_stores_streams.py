@@ -150,6 +150,13 @@ def test_a_backlog_of_small_quote_files_is_one_batch(spark, sf001, tmp_path):
         assert os.listdir(tmp_path / "work" / "snapshots" / provider) == ["batch_id=0"]
 
 
+def test_a_backlog_of_small_snapshot_files_is_one_batch(spark, sf001, tmp_path):
+    path = _land_in_pieces(pq.read_table(os.path.join(sf001, "price_snapshots.parquet")), tmp_path / "in", 5)
+    got = streams.stream_latest_prices(spark, sf001, work_dir=str(tmp_path / "work"), snapshots_path=path)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, market.latest_prices(spark, sf001).collect())) != []
+    assert [n for n in os.listdir(tmp_path / "work" / "_checkpoint" / "commits") if not n.startswith(".")] == ["0"]
+
+
 def test_daily_stream_corrects_closed_days(spark):
     hour, day = 3_600_000, 86_400_000
     schema = "symbol string, interval string, open_time long, open double, high double, low double, close double, volume double, ingest_seq long"

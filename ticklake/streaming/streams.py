@@ -138,7 +138,7 @@ def stream_snapshots(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                         snapshots_path: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                         snapshots_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Latest snapshot per symbol (latest ts, then largest id) kept as
     streaming aggregation state; a late, older row never replaces a newer one."""
     wd = _work_dir(spark, "latest-prices", work_dir)
