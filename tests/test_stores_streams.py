@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -157,6 +158,15 @@ def test_a_backlog_of_small_snapshot_files_is_one_batch(spark, sf001, tmp_path):
     assert [n for n in os.listdir(tmp_path / "work" / "_checkpoint" / "commits") if not n.startswith(".")] == ["0"]
 
 
+def test_daily_stream_writes_few_files(spark, sf001, tmp_path):
+    """The rows of a day are together, however many tasks read them."""
+    table = pq.read_table(os.path.join(sf001, "bars.parquet"))
+    path = _land_in_pieces(table.take(np.random.default_rng(1).permutation(len(table))), tmp_path / "in", 5)
+    streams.stream_daily_bars(spark, sf001, work_dir=str(tmp_path / "work"), bars_path=path)
+    days = list((tmp_path / "work" / "staging" / "batch_id=0").glob("_day=*"))
+    assert len(days) > 5 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
 def test_daily_stream_corrects_closed_days(spark):
     hour, day = 3_600_000, 86_400_000
     schema = "symbol string, interval string, open_time long, open double, high double, low double, close double, volume double, ingest_seq long"

@@ -156,7 +156,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def stream_daily_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                       bars_path: str | None = None, interval: str = "1h", delay_hours: int = 48,
-                      files_per_batch: int | None = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Daily bars from streaming intraday bars, emitted when the watermark
     (latest bar open time seen minus ``delay_hours``) passes the end of their
     UTC day.  A bar that arrives for a closed day makes that day's bars be
@@ -174,7 +174,8 @@ def stream_daily_bars(spark: SparkSession, data_dir: str, work_dir: str | None =
     staged_schema = src.withColumn("batch_id", F.lit(0).cast("long")).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("_day").parquet(os.path.join(staging, f"batch_id={batch_id}"))
+        # rows of a day together, or every task would write a file for each day
+        batch.hint("rebalance", "_day").write.mode("overwrite").partitionBy("_day").parquet(os.path.join(staging, f"batch_id={batch_id}"))
         staged = spark.read.schema(staged_schema).parquet(staging).where(F.col("batch_id") <= batch_id)
         arrived = staged.where(F.col("batch_id") == batch_id)
         latest = arrived.agg(F.max("open_time")).first()[0]
