@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from ticklake.operators.profile import describe, exact_quantiles
+from ticklake.operators import profile
+from ticklake.operators.profile import describe, exact_quantiles, series_quantiles
 
 
 def _long(spark, seed=3):
@@ -55,3 +56,23 @@ def test_describe_counts_and_quartiles(spark):
         if w is not None:
             r = rows[key]
             np.testing.assert_allclose((r.q25, r.q50, r.q75), w, rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("sketched", [False, True])
+def test_series_are_sorted_whole_unless_long(spark, monkeypatch, sketched):
+    """Short series take no sketch; a long one among them does, with the same result."""
+    rng = np.random.default_rng(4)
+    rows = [("long", float(x), float(i % 3), None) for i, x in enumerate(rng.normal(size=700))]
+    rows += [("short", float(x), float("nan"), 7.0) for x in rng.normal(size=90)] + [("one", 2.0, float("inf"), None)]
+    df = spark.createDataFrame(rows, "k string, a double, b double, c double").repartition(3)
+    if not sketched:
+        monkeypatch.setattr(profile, "exact_quantiles", None)
+    got = {(r.k, r.feature): r[2:] for r in series_quantiles(df, ["k"], ["a", "b", "c"], task_rows=100 if sketched else 1000).collect()}
+    want = {}
+    for k in ("long", "short", "one"):
+        for i, f in enumerate("abc", 1):
+            v = np.array([r[i] for r in rows if r[0] == k], float)
+            v = v[np.isfinite(v)]
+            if len(v):
+                want[k, f] = (len(v), *np.quantile(v, [0.25, 0.5, 0.75]))
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=1e-12) for k in want)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import div, finite
+from ticklake.operators.series import materialize
 
 
 def long_features(df: DataFrame, keys, features) -> DataFrame:
@@ -25,6 +26,8 @@ def long_features(df: DataFrame, keys, features) -> DataFrame:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+# rows of a series that one task sorts
+TASK_ROWS = 50_000
 
 
 def exact_quantiles(long: DataFrame, keys, probs=QUARTILES, accuracy: int = 10000) -> DataFrame:
@@ -91,14 +94,49 @@ def exact_quantiles(long: DataFrame, keys, probs=QUARTILES, accuracy: int = 1000
         *[F.max(F.when(F.col("_qi") == i, F.col("_val"))).alias(f"q{i}") for i in range(len(probs))])
 
 
-def describe(long: DataFrame, keys, accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample sd, min, exact interpolated quartiles, max, nulls per feature."""
+def series_quantiles(df: DataFrame, keys, features, probs=QUARTILES, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``exact_quantiles`` of the columns ``features``, from rows as they are.
+
+    A series of up to ``task_rows`` rows is sorted in one task, all features at once, so
+    each row is shuffled once.  Only longer series take the way over sketches and bands.
+    """
+    keys, features = list(keys), list(features)
+    data = df.select(*keys, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
+    kinds = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
+
+    def sort(key: tuple, table: pa.Table) -> pa.Table:
+        values = np.stack([table.column(f"_x{i}").to_numpy() for i in range(len(features))])
+        values = np.sort(np.where(np.isfinite(values), values, np.nan), axis=1)
+        n = np.isfinite(values).sum(axis=1)
+        found = np.flatnonzero(n)
+        out = {k: pa.array([v.as_py()] * len(found), v.type) for k, v in zip(keys, key, strict=True)}
+        out |= {"feature": pa.array([features[i] for i in found], pa.string()), "n": n[found]}
+        for i, p in enumerate(probs):
+            at = p * (n[found] - 1)
+            low = np.floor(at).astype(np.int64)
+            below, above = values[found, low], values[found, np.minimum(low + 1, n[found] - 1)]
+            out[f"q{i}"] = below + (at - low) * (above - below)
+        return pa.table(out)
+
+    schema = f"{kinds}, feature string, n long, {', '.join(f'q{i} double' for i in range(len(probs)))}"
+    many = materialize(df.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys))
+    if many.isEmpty():
+        return data.groupBy(*keys).applyInArrow(sort, schema)
+    short = data.join(many, keys, "left_anti").groupBy(*keys).applyInArrow(sort, schema)
+    return short.unionByName(exact_quantiles(long_features(df.join(many, keys, "left_semi"), keys, features), keys, probs))
+
+
+def describe(long: DataFrame, keys, accuracy: int = 10000, quartiles: DataFrame | None = None) -> DataFrame:
+    """count, mean, sample sd, min, exact interpolated quartiles, max, nulls per feature.
+
+    ``quartiles`` are those of the same values, if they are known.
+    """
     keys = list(keys)
     v = finite(F.col("value"))
     g = long.groupBy(*keys, "feature").agg(
         F.count(F.lit(1)).alias("_rows"), F.count(v).alias("count"), F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("sd"), F.min(v).alias("min"), F.max(v).alias("max"))
-    q = exact_quantiles(long, keys, QUARTILES, accuracy)
+    q = exact_quantiles(long, keys, QUARTILES, accuracy) if quartiles is None else quartiles
     g = g.join(q, [*keys, "feature"], "left")
     return g.select(*keys, "feature", F.col("count").cast("long"), "mean", "sd", "min",
                     F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"),

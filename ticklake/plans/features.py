@@ -60,7 +60,8 @@ def _long(spark, data_dir):
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sd, min, exact quartiles, max and nulls per series and feature."""
-    return po.describe(po.long_features(feature_matrix(spark, data_dir), KEYS, PROFILE_FEATURES), KEYS)
+    fm = feature_matrix(spark, data_dir)
+    return po.describe(po.long_features(fm, KEYS, PROFILE_FEATURES), KEYS, quartiles=po.series_quantiles(fm, KEYS, PROFILE_FEATURES))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
