@@ -165,6 +165,35 @@ def edit_distance(a, b):
     return int(row[-1])
 
 
+def test_edits_within_a_limit():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        a, b = ("".join(rng.choice(list("abé"), rng.integers(0, 90))) for _ in range(2))
+        b = b if rng.random() < 0.3 else a[:20] + b[:9] + a[25:]
+        distance = edit_distance(a, b)
+        assert lines.within(a, b, distance) and not (distance and lines.within(a, b, distance - 1))
+
+
+@pytest.mark.parametrize("n_lines", [0, 100, 400_000, 20_000_000])
+def test_a_line_is_sent_to_few_tasks(n_lines):
+    sets = lines.tables(n_lines)
+    assert len(sets) <= 12
+    common, own = len(sets[0][0]), len(sets[0][1][0])
+    near = 1 - lines.EDGE
+    assert 1 - (1 - near**common * (1 - (1 - near**own) ** len(sets[0][1]))) ** len(sets) > 0.94
+
+
+def test_lines_with_other_runs_are_no_candidates():
+    # four lines with one fingerprint; the sample of the last two has other runs
+    marks = np.full((4, len(lines.MARKS)), 0x0102030405060708)
+    marks[2, 2:], marks[3, 2:] = 0x1112131415161718, 0x2122232425262728
+    same, row = np.zeros(4, np.int64), np.arange(4)
+    left, right = lines.close_pairs(same, row, same + 200, marks, False)
+    assert (left.tolist(), right.tolist()) == ([0], [1])
+    # too few runs to tell
+    assert len(lines.close_pairs(same, row, same + 20, marks, False)[0]) == 6
+
+
 def test_near_lines_of_all_lengths_are_found(spark):
     # made-up lines of 5 to 30 words, each with a copy in which one word in ten, but at least one, is another
     rng, rows, near = np.random.default_rng(8), [], []
