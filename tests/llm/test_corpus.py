@@ -265,6 +265,14 @@ def test_passages(spark, docs):
     assert sorted(tuple(r) for r in got.drop("kept").collect()) == without_shared_passages(rows)
 
 
+def test_only_shared_passages_become_rows(spark):
+    # made-up texts: two have a passage in common, the others nothing
+    rows = [(i, prose(200), i) for i in range(20)] + [(20, f"{prose(50)} {SHARED}", 20), (21, f"{SHARED} {prose(50)}", 21)]
+    got = passages._anchored(spark.createDataFrame(rows, "doc_id long, text string, tag long")).collect()
+    assert {r["doc_id"] for r in got} == {20, 21}
+    assert all(sum(r["n"] for r in got if r["doc_id"] == i) in range(len(SHARED.encode()) - 49, len(SHARED.encode()) - 45) for i in (20, 21))
+
+
 def test_token_files(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
