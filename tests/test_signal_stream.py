@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ticklake.operators.bars import BAR_KEY
+from ticklake.operators.bars import BAR_KEY, latest_per_key
 from ticklake.operators.indicators import RULE_INDICATORS
 from ticklake.plans.rule_path import computed_signals, indicator_rows
+from ticklake.sources.tables import read_table
 from ticklake.streaming import signal_state
 
 VOTES = ["rsi_signal", "macd_cross", "bb_signal", "ma_signal", "combined", "strength"]
@@ -99,3 +100,8 @@ def test_a_backlog_of_small_files_is_one_batch(spark, bars, tmp_path):
     result = by_key(signal_state.stream_signals_state(spark, "", work_dir=str(work), bars_path=landing))
     assert result.keys() == batch_result(spark, landing).keys() != set()
     assert [p.name for p in (work / "rows").iterdir()] == ["batch_id=0"]
+
+
+def test_copies_of_bars_are_found_without_sorting(spark, sf001):
+    plan = latest_per_key(read_table(spark, sf001, "bars"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.numeric import finite
-from ticklake.operators.bars import BAR_KEY, BAR_VALUES, PRICES, SERIES_KEYS, VOLUMES, latest_per_key
-from ticklake.operators.indicators import RULE_INDICATORS
-from ticklake.operators.series import PAST, STATE, materialize
-from ticklake.operators.signals import SIGNAL_COLUMNS, signal_frame
+from ticklake.operators.bars import BAR_KEY, BAR_VALUES, PRICES, SERIES_KEYS, VOLUMES, bar_bucket, clean_numbered, latest_per_key
+from ticklake.operators.indicators import RULE_INDICATORS, rule_indicators
+from ticklake.operators.series import PAST, STATE, materialize, number_rows
+from ticklake.operators.signals import SIGNAL_COLUMNS, rule_signals
 from ticklake.sources import stores
 from ticklake.sources.tables import read_table, table_path
 from ticklake.streaming.streams import _run, _source, _work_dir
@@ -56,8 +56,9 @@ def _known(rows: DataFrame) -> DataFrame:
 
 
 def computed(rows: DataFrame) -> DataFrame:
-    """Indicators, signals and values to continue from, for the rows that are to be computed."""
-    done = signal_frame(rows).home().where("_fresh")
+    """Indicators, signals and values to continue from, for the rows that are to be computed; each bar has one row."""
+    numbered = number_rows(rows, SERIES_KEYS, "open_time", bar_bucket())
+    done = rule_signals(rule_indicators(clean_numbered(numbered))).home().where("_fresh")
     filled = F.struct(*[F.coalesce(f"_next__ff_{c}", f"_next__bf_{c}").alias(c) for c in PRICES])
     state = F.struct(*[F.col(f"_next_{name}").alias(name) for name in CARRIED])
     return done.withColumns({"filled": filled, "state": state}).select(STORED)
@@ -70,9 +71,12 @@ def newest(rows: DataFrame, n: int) -> DataFrame:
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
-    """Each bar's row from the latest batch that computed it."""
-    latest = rows.groupBy(*BAR_KEY).agg(F.max_by(F.struct(*STORED[3:]), "batch_id").alias("_r"))
-    return latest.select(*BAR_KEY, "_r.*")
+    """Each bar's row from the latest batch that computed it; a batch computes a bar once."""
+    batches = rows.groupBy(*BAR_KEY).agg(F.max("batch_id").alias("_latest"), F.count("*").alias("_n"))
+    again = materialize(batches.where("_n > 1").drop("_n"))
+    if not again.isEmpty():
+        rows = rows.join(again, BAR_KEY, "left").where("_latest is null or batch_id = _latest")
+    return rows.select(STORED)
 
 
 def affected_history(spark: SparkSession, root: str, batch_id: int, at_hand: DataFrame, new: DataFrame) -> DataFrame:
