@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from ticklake.plans import forecast, model_path, predictions, refresh
+from ticklake.plans import forecast, model_path, models, predictions, refresh
 from ticklake.sources.tables import read_table
 
 
@@ -72,3 +72,10 @@ def test_market_update_runs_twice(spark, sf001, tmp_path):
                      for _ in range(2))
     assert sum(r.pop("inserted_bars") for r in first.values()) > 0 == sum(r.pop("inserted_bars") for r in second.values())
     assert first == second and {r["status"] for r in first.values()} <= {"ok", "insufficient"}
+
+
+def test_few_samples_are_fitted_in_few_tasks(spark, monkeypatch):
+    rows = spark.range(100).selectExpr("'A' as symbol", "id as sample_idx")
+    assert models.in_key_order(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "FIT_ROWS", 30)
+    assert models.in_key_order(rows).rdd.getNumPartitions() == 4
