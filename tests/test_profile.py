@@ -24,6 +24,23 @@ def test_correlations_equal_numpy(spark, monkeypatch):
             assert all(got[k, a, b] == pytest.approx(want.loc[a, b], abs=1e-9) for a in want for b in want)
 
 
+def test_bins_are_counted_without_a_row_for_each_value(spark, monkeypatch):
+    monkeypatch.setattr(profile, "MATRICES", 2)
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame({"k": [f"s{i % 5}" for i in range(400)], "a": rng.normal(size=400), "same": 3.0, "n": rng.integers(0, 9, 400)})
+    data = spark.createDataFrame(rows).withColumn("a", F.expr("if(n = 0, double('NaN'), a)")).withColumn("none", F.lit(None).cast("double"))
+    got = profile.histogram(data.repartition(3), ["k"], ["a", "same", "none", "n"], 4)
+    assert "unpivot" not in got._jdf.queryExecution().analyzed().toString().lower()
+    found = {(r.k, r.feature, r.bin): (r.bin_low, r.bin_high, r["count"]) for r in got.collect()}
+    assert len(found) == 5 * (4 + 1 + 4)
+    for k, own in rows.groupby("k"):
+        assert found[k, "same", 1] == (3.0, 3.0, 80)
+        for f, values in (("a", own.a[own.n > 0]), ("n", own.n)):
+            want, edges = np.histogram(values, 4)
+            assert [found[k, f, b][2] for b in range(1, 5)] == want.tolist()
+            assert [found[k, f, b][0] for b in range(1, 5)] == pytest.approx(edges[:-1]) and found[k, f, 4][1] == values.max()
+
+
 def test_features_are_ranked_by_what_they_tell_of_the_next_return(spark, sf001):
     found = features.predictive_features(spark, sf001).toPandas()
     assert found.groupby(["symbol", "interval"])["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()

@@ -8,7 +8,7 @@ statistics are aggregated in one pass per series.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -153,31 +153,47 @@ def approx_quartiles(long: DataFrame, keys, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
 
 
-def histogram(long: DataFrame, keys, bins: int = 20) -> DataFrame:
+def histogram(df: DataFrame, keys, features, bins: int = 20) -> DataFrame:
     """Equal-width bin counts per feature; empty bins are listed with 0.
 
-    A constant feature gives a single bin holding all its values.
+    A constant feature gives a single bin holding all its values.  The rows of a series are
+    counted in one array for all features, so a task holds few series at once and no
+    table of all their bins.
     """
-    keys = list(keys)
-    v = finite(F.col("value"))
-    data = long.select(*keys, "feature", v.alias("value")).where(F.col("value").isNotNull())
-    rng = data.groupBy(*keys, "feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    j = data.join(rng, [*keys, "feature"])
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("value") - F.col("_lo")) / w).cast("int") + 1, F.lit(bins)))
-    counts = j.withColumn("bin", b).groupBy(*keys, "feature", "bin").agg(F.count(F.lit(1)).alias("_n"))
-    grid = rng.select(*keys, "feature", "_lo", "_hi", F.explode(
-        F.when(F.col("_hi") == F.col("_lo"), F.array(F.lit(1)))
-         .otherwise(F.sequence(F.lit(1), F.lit(bins)))).alias("bin"))
-    out = grid.join(counts, [*keys, "feature", "bin"], "left")
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    const = F.col("_hi") == F.col("_lo")
-    lo = F.when(const, F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * width)
-    hi = F.when(const, F.col("_hi")).when(F.col("bin") == bins, F.col("_hi")) \
-        .otherwise(F.col("_lo") + F.col("bin") * width)
-    return out.select(*keys, "feature", F.col("bin").cast("int"), lo.alias("bin_low"), hi.alias("bin_high"),
-                      F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"))
+    keys, features = list(keys), list(features)
+    k, slots = len(features), bins + 1
+    data = df.select(*keys, *[finite(F.col(f).cast("double")).alias(f"_x{i}") for i, f in enumerate(features)])
+    ranges = materialize(data.groupBy(*keys).agg(F.array(*[F.min(f"_x{i}") for i in range(k)]).alias("_lows"),
+                                                 F.array(*[F.max(f"_x{i}") for i in range(k)]).alias("_highs")))
+
+    def slot(i: int) -> F.Column:
+        """The value's bin, or 0 without a value."""
+        x, lo, hi = F.col(f"_x{i}"), F.col("_lows")[i], F.col("_highs")[i]
+        at = F.floor((x - lo) / ((hi - lo) / F.lit(float(bins)))).cast("int") + 1
+        return F.when(x.isNull(), F.lit(0)).when(hi == lo, F.lit(1)).otherwise(F.least(at, F.lit(bins)))
+
+    def count(values: np.ndarray) -> np.ndarray:
+        return np.bincount((values + np.arange(k) * slots).ravel(), minlength=k * slots).astype(np.float64)
+
+    def total(key: tuple, table: pa.Table) -> pa.Table:
+        sums = table.column("_sums").combine_chunks().flatten().to_numpy().reshape(-1, k * slots).sum(axis=0)
+        return pa.table({**{c: pa.array([v.as_py()], v.type) for c, v in zip(keys, key, strict=True)},
+                         "_counts": pa.array([sums.astype(np.int64)], pa.list_(pa.int64()))})
+
+    schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
+    placed = data.join(ranges, keys).select(*keys, F.array(*[slot(i) for i in range(k)]).alias("_z"))
+    counts = placed.mapInArrow(lambda batches: _series_sums(batches, keys, k, count), f"{schema}, _sums array<double>")
+    counts = counts.groupBy(*keys).applyInArrow(total, f"{schema}, _counts array<long>")
+    cells = counts.join(ranges, keys).select(*keys, "_lows", "_highs", F.posexplode("_counts").alias("_at", "count"))
+    at = F.floor(F.col("_at") / slots).cast("int") + 1
+    cells = cells.select(*keys, F.element_at(F.array(*[F.lit(f) for f in features]), at).alias("feature"), (F.col("_at") % slots).alias("bin"),
+                         F.element_at("_lows", at).alias("_lo"), F.element_at("_highs", at).alias("_hi"), "count")
+    lo, hi, const = F.col("_lo"), F.col("_hi"), F.col("_hi") == F.col("_lo")
+    width = (hi - lo) / F.lit(float(bins))
+    low = F.when(const, lo).otherwise(lo + (F.col("bin") - 1) * width)
+    high = F.when(const | (F.col("bin") == bins), hi).otherwise(lo + F.col("bin") * width)
+    return cells.where((F.col("bin") == 1) | (F.col("bin") > 1) & ~const).where("_lo is not null").select(
+        *keys, "feature", "bin", low.alias("bin_low"), high.alias("bin_high"), "count")
 
 
 def pearson(a, b) -> F.Column:
@@ -208,7 +224,7 @@ def correlation_matrix(df: DataFrame, keys, features) -> DataFrame:
         *keys, F.array(*[F.coalesce(div(F.col(f"_x{i}") - F.col(f"_m{i}"), F.col(f"_s{i}")), F.lit(0.0))
                          for i in range(k)]).alias("_z"))
     schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
-    products = z.mapInArrow(lambda batches: _product_sums(batches, keys, k), f"{schema}, _sums array<double>")
+    products = z.mapInArrow(lambda batches: _series_sums(batches, keys, k, lambda z: (z.T @ z).ravel()), f"{schema}, _sums array<double>")
     sums = products.select(*keys, F.posexplode("_sums").alias("_at", "_p")).groupBy(*keys, "_at").agg(F.sum("_p").alias("_p"))
     sd = stats.select(*keys, "_n", F.array(*[F.col(f"_s{i}") for i in range(k)]).alias("_sd"))
     j = sums.join(sd, keys).withColumns({"_a": F.floor(F.col("_at") / k).cast("int"), "_b": F.col("_at") % k})
@@ -221,12 +237,13 @@ def correlation_matrix(df: DataFrame, keys, features) -> DataFrame:
                     F.element_at(names, F.col("_b") + 1).alias("feature_b"), r.alias("r"))
 
 
-# series whose matrices a task holds before it passes them on
+# series whose sums a task holds before it passes them on
 MATRICES = 500
 
 
-def _product_sums(batches: Iterator[pa.RecordBatch], keys: list[str], k: int) -> Iterator[pa.RecordBatch]:
-    """Per series, the sum over rows of the products of every two of ``k`` values, as one flat matrix."""
+def _series_sums(batches: Iterator[pa.RecordBatch], keys: list[str], k: int,
+                 add_up: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Per series, the sum of what ``add_up`` makes of its rows of ``k`` values, as one flat array."""
     held: dict[tuple, np.ndarray] = {}
 
     def passed_on() -> pa.RecordBatch:
@@ -243,7 +260,7 @@ def _product_sums(batches: Iterator[pa.RecordBatch], keys: list[str], k: int) ->
         for rows in np.split(order, np.flatnonzero(np.diff(series[order])) + 1):
             if len(rows):
                 key = tuple(batch.column(c)[int(rows[0])].as_py() for c in keys)
-                held[key] = held.get(key, 0) + (values[rows].T @ values[rows]).ravel()
+                held[key] = held.get(key, 0) + add_up(values[rows])
         if len(held) > MATRICES:
             yield passed_on()
     if held:

@@ -71,7 +71,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 equal-width bin counts per series and feature."""
-    return po.histogram(_long(spark, data_dir), KEYS, 20)
+    return po.histogram(feature_matrix(spark, data_dir), KEYS, PROFILE_FEATURES, 20)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
